@@ -60,6 +60,110 @@ PLACE = "Location Description"
 OFFENCE = "Primary Type"
 
 
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+# Each *_SQL constant states in DuckDB SQL what the job beside it returns, over
+# the tables registered as views under their names. The extract is parsed
+# with the same rules: RE2 needs no possessive quantifiers for the pattern.
+
+# The 22 header names of the crime extracts, in file order.
+EXTRACT_HEADER = (
+    "ID", "Case Number", "Date", "Block", "IUCR", "Primary Type", "Description",
+    "Location Description", "Arrest", "Domestic", "Beat", "District", "Ward",
+    "Community Area", "FBI Code", "X Coordinate", "Y Coordinate", "Year",
+    "Updated On", "Latitude", "Longitude", "Location",
+)
+# The 21 text columns of the report export, in table order.
+REPORT_TEXT_COLUMNS = (
+    "case_number", "date", "block", "iucr", "primary_type", "description",
+    "location_description", "arrest", "domestic", "beat", "district", "ward",
+    "community_area", "fbi_code", "x_coordinate", "y_coordinate", "year",
+    "updated_on", "latitude", "longitude", "location",
+)
+
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _odd_sql(x: str) -> str:
+    return f"((length({x}) - length(replace({x}, '\"', ''))) % 2 = 1)"
+
+
+_FIELD_RE = "'((?:\"[^\"]*\"|[^,\"]+)*),'"
+
+
+def _split_standard_sql(x: str) -> str:
+    return f"regexp_extract_all(CASE WHEN {_odd_sql(x)} THEN {x} || '\"' ELSE {x} END || ',', {_FIELD_RE}, 1)"
+
+
+def _split_verbatim_sql(x: str) -> str:
+    raw = f"regexp_extract_all(CASE WHEN {_odd_sql(x)} THEN '\"' || {x} ELSE {x} END || ',', {_FIELD_RE}, 1)"
+    return (
+        f"CASE WHEN {_odd_sql(x)} THEN list_transform({raw}, lambda f, i: CASE WHEN i = 1 THEN f[2:] ELSE f END) "
+        f"ELSE {raw} END"
+    )
+
+
+def _decode_sql(x: str) -> str:
+    t = _trim_sql(x)
+    return f"CASE WHEN {t} LIKE '\"%\"' THEN {_trim_sql(f'replace({t}[2:-2], chr(34) || chr(34), chr(34))')} ELSE {t} END"
+
+
+def _col(name: str) -> str:
+    return '"' + name.replace(" ", "_") + '"'
+
+
+_HEADER_CTE = (
+    "hdr AS (SELECT "
+    f"{_trim_sql('line')} AS line, "
+    f"list_transform({_split_verbatim_sql('line')}, lambda f: {_trim_sql('f')}) AS vnames, "
+    f"list_transform({_split_standard_sql('line')}, lambda f: {_decode_sql('f')}) AS snames "
+    "FROM extract_lines WHERE line_no = 1 ORDER BY file_name LIMIT 1)"
+)
+_STANDARD_CTE = (
+    "std AS (SELECT file_name, line_no, line, "
+    f"list_transform({_split_standard_sql('line')}, lambda f: {_decode_sql('f')}) AS v FROM extract_lines)"
+)
+_VERBATIM_CTE = (
+    "verb AS (SELECT file_name, line_no, line, "
+    f"list_transform({_split_verbatim_sql('line')}, lambda f: {_trim_sql('f')}) AS v FROM extract_lines)"
+)
+_SCAN_WHERE = f"{_trim_sql('line')} <> '' AND v[1] <> (SELECT snames[1] FROM hdr)"
+_STD_COLUMNS = ", ".join(f"coalesce(v[{i + 1}], '') AS {_col(n)}" for i, n in enumerate(EXTRACT_HEADER))
+_VERB_COLUMNS = ", ".join(f"v[{i + 1}] AS {_col(n)}" for i, n in enumerate(EXTRACT_HEADER))
+# The standard reading of the extract, as a CTE named "rows" (with provenance).
+EXTRACT_ROWS_CTE = (
+    f"WITH {_HEADER_CTE}, {_STANDARD_CTE}, "
+    f"rows AS (SELECT file_name, line_no, {_STD_COLUMNS} FROM std WHERE {_SCAN_WHERE})"
+)
+# The verbatim reading, as a CTE named "vrows": kept lines bound by position.
+VERBATIM_ROWS_CTE = (
+    f"WITH {_HEADER_CTE}, {_VERBATIM_CTE}, "
+    f"vrows AS (SELECT file_name, line_no, line, {_VERB_COLUMNS} FROM verb WHERE v[1] <> (SELECT vnames[1] FROM hdr))"
+)
+_LATEST_CTE = (
+    "WITH latest AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
+    "strptime(updated_on, '%m/%d/%Y %I:%M:%S %p') DESC) AS rn FROM crime_reports) WHERE rn = 1)"
+)
+_UNPIVOT_REPORTS = (
+    "crime_reports UNPIVOT INCLUDE NULLS (value FOR category IN ("
+    + ", ".join(REPORT_TEXT_COLUMNS) + "))"
+)
+
+
+def _reply_sql(source: str, key_cols: list[str], title: str | None, start: int = 1) -> str:
+    label = " || ', ' || ".join(f"coalesce({c}, '')" for c in key_cols)
+    order = ", ".join([f"n DESC"] + [f"{c} ASC NULLS FIRST" for c in key_cols])
+    body = (
+        f"SELECT CAST(row_number() OVER (ORDER BY {order}) + {start - 1} AS BIGINT) AS position, "
+        f"{label} || ': ' || CAST(n AS VARCHAR) AS line FROM "
+        f"(SELECT {', '.join(key_cols)}, count(*) AS n FROM {source} GROUP BY ALL)"
+    )
+    if title is None:
+        return body
+    return f"SELECT CAST({start - 1} AS BIGINT) AS position, '{title}' AS line UNION ALL {body}"
+
+
 # -- inputs -----------------------------------------------------------------
 def reports(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/crime_reports.parquet")
@@ -85,36 +189,69 @@ def report_columns(df: DataFrame) -> list[str]:
 
 
 # -- counts over the report export ------------------------------------------
+COUNT_BY_ONE_SQL = "SELECT primary_type, count(*) AS count FROM crime_reports GROUP BY primary_type"
+
+
 def count_by_one_job(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per primary_type."""
     return count_by(reports(spark, tables), ["primary_type"])
 
 
+COUNT_BY_TWO_SQL = (
+    "SELECT location_description, primary_type, count(*) AS count FROM crime_reports GROUP BY ALL"
+)
+
+
 def count_by_two_job(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per observed (location_description, primary_type)."""
     return count_by(reports(spark, tables), ["primary_type", "location_description"])
 
 
+COUNT_BY_MANY_SQL = (
+    "SELECT arrest, domestic, primary_type, count(*) AS count FROM crime_reports GROUP BY ALL"
+)
+
+
 def count_by_many_job(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per observed (arrest, domestic, primary_type)."""
     return count_by(reports(spark, tables), ["primary_type", "arrest", "domestic"])
 
 
+LABELLED_COUNTS_SQL = (
+    "SELECT coalesce(location_description, '') || ', ' || coalesce(primary_type, '') AS category, count(*) AS count "
+    "FROM crime_reports GROUP BY location_description, primary_type"
+)
+
+
 def labelled_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """``(category, count)`` labelled 'place, type'."""
     return labelled_counts(reports(spark, tables), ["primary_type", "location_description"])
 
 
+COUNTS_DESCENDING_SQL = (
+    "SELECT block, count(*) AS count FROM crime_reports GROUP BY block ORDER BY count DESC, block ASC NULLS FIRST"
+)
+
+
 def counts_descending_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every block with its count, most frequent first."""
     return counts_descending(count_by(reports(spark, tables), ["block"]), ["block"])
 
 
+TOP_K_COUNTS_SQL = (
+    "SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY count DESC, block ASC NULLS FIRST) AS INT) AS rank, "
+    "block, count FROM (SELECT block, count(*) AS count FROM crime_reports GROUP BY block)) WHERE rank <= 10"
+)
+
+
 def top_k_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most frequent blocks, ranked."""
     return top_k(count_by(reports(spark, tables), ["block"]), ["block"], 10)
 
 
+ALL_SINGLE_COUNTS_SQL = f"SELECT category, value, count(*) AS count FROM {_UNPIVOT_REPORTS} GROUP BY ALL"
+
+
 def all_single_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """One-column counts of every text column, in one long table."""
     df = reports(spark, tables)
@@ -129,12 +266,29 @@ def pair_counts_for_columns_job(spark: SparkSession, tables: str) -> DataFrame:
     return pair_counts_long(reports(spark, tables), PAIR_COLUMNS)
 
 
+CATEGORY_PROFILE_SQL = (
+    f"WITH vc AS (SELECT category, value, count(*) AS n FROM {_UNPIVOT_REPORTS} GROUP BY ALL) "
+    "SELECT category, CAST(count(value) AS BIGINT) AS distinct_values, "
+    "CAST(coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS BIGINT) AS null_rows, "
+    "CAST(coalesce(sum(n) FILTER (WHERE value = ''), 0) AS BIGINT) AS empty_rows, "
+    "first(value ORDER BY n DESC, value ASC) FILTER (WHERE value IS NOT NULL) AS top_value, "
+    "CAST(max(n) FILTER (WHERE value IS NOT NULL) AS BIGINT) AS top_count FROM vc GROUP BY category"
+)
+
+
 def category_profile_job(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct values, gaps and commonest value of every text column."""
     df = reports(spark, tables)
     return category_profile(df, report_columns(df))
 
 
+LABEL_COLLISIONS_SQL = (
+    "SELECT category, count(*) AS groups, CAST(sum(n) AS BIGINT) AS total FROM ("
+    "SELECT coalesce(location_description, '') || ', ' || coalesce(primary_type, '') AS category, count(*) AS n "
+    "FROM crime_reports GROUP BY location_description, primary_type) GROUP BY category HAVING count(*) >= 2"
+)
+
+
 def label_collisions_job(spark: SparkSession, tables: str) -> DataFrame:
     """Labels shared by several (place, type) groups."""
     return label_collisions(reports(spark, tables), ["location_description", "primary_type"])
@@ -151,11 +305,21 @@ def approx_distinct_per_column_job(spark: SparkSession, tables: str) -> DataFram
     return approx_distinct(df, report_columns(df))
 
 
+TRIM_FIELDS_SQL = "SELECT id, " + ", ".join(
+    f"{_trim_sql(f'coalesce({c}, {chr(39) * 2})')} AS {c}" for c in REPORT_TEXT_COLUMNS
+) + " FROM crime_reports"
+
+
 def trim_fields_job(spark: SparkSession, tables: str) -> DataFrame:
     """The report export with every text field trimmed and NULL as ''."""
     return trim_fields(reports(spark, tables))
 
 
+REPORT_LINES_SQL = _reply_sql(
+    "crime_reports", ["location_description", "primary_type"], "location_description x primary_type"
+)
+
+
 def report_lines_job(spark: SparkSession, tables: str) -> DataFrame:
     """Reply lines of the (place, type) counts under their title."""
     names = ["location_description", "primary_type"]
@@ -164,6 +328,9 @@ def report_lines_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # -- current versions ---------------------------------------------------------
+LATEST_REPORT_VERSIONS_SQL = f"{_LATEST_CTE} SELECT * FROM latest"
+
+
 def latest_report_versions_job(spark: SparkSession, tables: str) -> DataFrame:
     """The current version of every report, written as the current-version table."""
     path = scratch_path(spark, "current-reports")
@@ -171,6 +338,9 @@ def latest_report_versions_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+REPORT_VERSION_UPSERT_SQL = LATEST_REPORT_VERSIONS_SQL
+
+
 def report_version_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert the reports batch by batch (one batch per year of publication)."""
     df = reports(spark, tables)
@@ -189,12 +359,18 @@ def report_version_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
     return current
 
 
+CURRENT_TYPE_COUNTS_SQL = f"{_LATEST_CTE} SELECT primary_type, count(*) AS count FROM latest GROUP BY ALL"
+
+
 def current_type_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Current reports per primary_type, each report once in its latest version."""
     return count_by(latest_versions(reports(spark, tables)), ["primary_type"])
 
 
 # -- stores over the report export --------------------------------------------
+MATERIALIZED_COUNTS_SQL = "SELECT arrest, year, count(*) AS count FROM crime_reports GROUP BY ALL"
+
+
 def materialized_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Ask (year, arrest) then (arrest, year); the second is served from the store."""
     store = CountStore(spark, scratch_path(spark, "store"), source=reports(spark, tables))
@@ -202,6 +378,11 @@ def materialized_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     return store.counts(["arrest", "year"])
 
 
+LIST_COMPUTED_SQL = (
+    "SELECT * FROM (VALUES ('primary_type'), ('arrest'), ('location_description primary_type')) t(categories)"
+)
+
+
 def list_computed_job(spark: SparkSession, tables: str) -> DataFrame:
     """The stored results after five requests, one with an unknown name."""
     store = CountStore(spark, scratch_path(spark, "store"), source=reports(spark, tables))
@@ -213,6 +394,9 @@ def list_computed_job(spark: SparkSession, tables: str) -> DataFrame:
     return store.computed_frame()
 
 
+STORE_RESTART_REUSE_SQL = "SELECT arrest, domestic, count(*) AS count FROM crime_reports GROUP BY ALL"
+
+
 def store_restart_reuse_job(spark: SparkSession, tables: str) -> DataFrame:
     """A new session serves a stored result from the persisted store alone."""
     folder = scratch_path(spark, "store")
@@ -224,36 +408,63 @@ def store_restart_reuse_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # -- the extract ----------------------------------------------------------------
+CSV_SCAN_SQL = f"{EXTRACT_ROWS_CTE} SELECT * EXCLUDE (file_name, line_no) FROM rows"
+
+
 def csv_scan_job(spark: SparkSession, tables: str) -> DataFrame:
     """Standard reading of the extract."""
     lines, header = extract(spark, tables)
     return csv_scan(lines, header)
 
 
+SPLIT_FIELDS_SQL = (
+    f"SELECT file_name, line_no, fields, CAST(len(fields) AS INT) AS n_fields FROM "
+    f"(SELECT file_name, line_no, {_split_verbatim_sql('line')} AS fields FROM extract_lines)"
+)
+
+
 def split_fields_job(spark: SparkSession, tables: str) -> DataFrame:
     """Verbatim fields of every extract line."""
     lines, _ = extract(spark, tables)
     return split_fields(lines)
 
 
+LIST_CATEGORIES_SQL = (
+    f"WITH {_HEADER_CTE} SELECT CAST(i - 1 AS INT) AS position, vnames[i] AS category "
+    "FROM hdr, range(1, len(vnames) + 1) r(i)"
+)
+
+
 def list_categories_job(spark: SparkSession, tables: str) -> DataFrame:
     """Header names of the extract with their positions."""
     _, header = extract(spark, tables)
     return list_categories(header, spark)
 
 
+DROP_HEADER_ROWS_SQL = (
+    f"WITH {_HEADER_CTE}, {_VERBATIM_CTE} SELECT file_name, line_no, v AS fields FROM verb "
+    "WHERE v[1] <> (SELECT vnames[1] FROM hdr)"
+)
+
+
 def drop_header_rows_job(spark: SparkSession, tables: str) -> DataFrame:
     """Verbatim lines without header rows."""
     lines, header = extract(spark, tables)
     return drop_header_rows(lines, header)
 
 
+BIND_COLUMNS_SQL = f"{VERBATIM_ROWS_CTE} SELECT * EXCLUDE (line) FROM vrows"
+
+
 def bind_columns_job(spark: SparkSession, tables: str) -> DataFrame:
     """Verbatim lines bound to the header's columns."""
     lines, header = extract(spark, tables)
     return bind_columns(drop_header_rows(lines, header), header)
 
 
+SELECT_CATEGORIES_SQL = f"{EXTRACT_ROWS_CTE} SELECT \"Arrest\", \"Year\" FROM rows"
+
+
 def select_categories_job(spark: SparkSession, tables: str) -> DataFrame:
     """The Year and Arrest columns of the standard reading, checked and sorted."""
     lines, header = extract(spark, tables)
@@ -262,24 +473,63 @@ def select_categories_job(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select(*[F.col(f"`{Header.column(n)}`") for n in key])
 
 
+LINE_VALIDATION_SQL = (
+    f"WITH {_HEADER_CTE}, {_STANDARD_CTE} SELECT file_name, line_no, CASE "
+    f"WHEN {_trim_sql('line')} = '' THEN 'blank' "
+    f"WHEN {_trim_sql('line')} = (SELECT line FROM hdr) THEN 'header' "
+    "WHEN v[1] = (SELECT snames[1] FROM hdr) THEN 'id_clash' "
+    f"WHEN {_odd_sql('line')} THEN 'odd_quotes' "
+    "WHEN len(v) < 22 THEN 'short' WHEN len(v) > 22 THEN 'long' ELSE 'ok' END AS status, "
+    f"CAST(CASE WHEN {_trim_sql('line')} = '' THEN 0 ELSE len(v) END AS INT) AS n_fields FROM std"
+)
+
+
 def line_validation_job(spark: SparkSession, tables: str) -> DataFrame:
     """Status of every extract line."""
     lines, header = extract(spark, tables)
     return line_validation(lines, header)
 
 
+HEADER_CONSISTENCY_SQL = (
+    f"WITH t AS (SELECT file_name, line_no, {_trim_sql('line')} AS t FROM extract_lines), "
+    "h AS (SELECT file_name, t AS header FROM t WHERE line_no = 1), "
+    "ref AS (SELECT header FROM h ORDER BY file_name LIMIT 1) "
+    "SELECT h.file_name, h.header, h.header = (SELECT header FROM ref) AS matches, "
+    "CAST((SELECT count(*) FROM t WHERE t.file_name = h.file_name AND t.line_no <> 1 AND t.t = h.header) AS BIGINT) "
+    "AS inner_headers, CAST((SELECT count(*) FROM t WHERE t.file_name = h.file_name) AS BIGINT) AS lines FROM h"
+)
+
+
 def header_consistency_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per extract file: header, agreement with the first file, repeats, lines."""
     lines, _ = extract(spark, tables)
     return header_consistency(lines)
 
 
+READ_MODE_DISAGREEMENTS_SQL = (
+    f"WITH {_HEADER_CTE}, {_STANDARD_CTE}, {_VERBATIM_CTE}, "
+    "both_ AS (SELECT std.file_name, std.line_no, std.v AS s, verb.v AS w FROM std JOIN verb "
+    "USING (file_name, line_no) "
+    f"WHERE {_trim_sql('std.line')} <> '' AND std.v[1] <> (SELECT snames[1] FROM hdr) "
+    "AND verb.v[1] <> (SELECT vnames[1] FROM hdr)), "
+    "pairs AS (SELECT file_name, line_no, unnest([" + ", ".join(
+        f"{{'category': '{n.replace(' ', '_')}', 'sv': coalesce(s[{i + 1}], ''), 'vv': w[{i + 1}]}}"
+        for i, n in enumerate(EXTRACT_HEADER)
+    ) + "]) AS p FROM both_) "
+    "SELECT file_name, line_no, p.category AS category, p.sv AS standard_value, p.vv AS verbatim_value "
+    "FROM pairs WHERE p.sv IS DISTINCT FROM p.vv"
+)
+
+
 def read_mode_disagreements_job(spark: SparkSession, tables: str) -> DataFrame:
     """Where the standard and verbatim readings differ, per line and column."""
     lines, header = extract(spark, tables)
     return read_mode_disagreements(lines, header)
 
 
+EXTRACT_INGEST_SQL = f"{EXTRACT_ROWS_CTE} SELECT * FROM rows"
+
+
 def extract_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     """Load the extract into a report table with provenance, rejects aside."""
     lines, header = extract(spark, tables)
@@ -288,6 +538,17 @@ def extract_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     return report
 
 
+CRIME_PAIR_REPORT_SQL = f"{EXTRACT_ROWS_CTE} " + _reply_sql(
+    "rows", ['"Location_Description"', '"Primary_Type"'], None
+)
+
+
+# The streamed pair counts equal the two-column count of the standard reading.
+STREAMING_PAIR_COUNTS_SQL = (
+    f"{EXTRACT_ROWS_CTE} SELECT \"Location_Description\", \"Primary_Type\", count(*) AS count FROM rows GROUP BY ALL"
+)
+
+
 def crime_pair_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """Counts by place and type as report lines, written as text."""
     lines, header = extract(spark, tables)
@@ -297,6 +558,13 @@ def crime_pair_report_job(spark: SparkSession, tables: str) -> DataFrame:
     return report
 
 
+VERBATIM_PAIR_REPORT_SQL = f"{VERBATIM_ROWS_CTE} " + _reply_sql(
+    "(SELECT * FROM vrows WHERE \"Location_Description\" IS NOT NULL AND \"Primary_Type\" IS NOT NULL)",
+    ['"Location_Description"', '"Primary_Type"'],
+    None,
+)
+
+
 def verbatim_pair_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """The pair report on verbatim fields; lines lacking a counted column set aside."""
     lines, header = extract(spark, tables)
@@ -309,12 +577,20 @@ def verbatim_pair_report_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # -- the service's replies ------------------------------------------------------
+CATEGORY_LISTING_SQL = (
+    f"WITH {_HEADER_CTE} SELECT 'Aspects of Crimes! ' || array_to_string(vnames, ', ') AS reply FROM hdr"
+)
+
+
 def category_listing_job(spark: SparkSession, tables: str) -> DataFrame:
     """Reply to a category query."""
     _, header = extract(spark, tables)
     return spark.createDataFrame([(category_reply(header),)], "reply string")
 
 
+REPORT_TITLE_SQL = "SELECT 'Location Description x Primary Type' AS title"
+
+
 def report_title_job(spark: SparkSession, tables: str) -> DataFrame:
     """Title of a reply for Primary Type and Location Description."""
     _, header = extract(spark, tables)
@@ -322,6 +598,11 @@ def report_title_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([(report_title(names),)], "title string")
 
 
+COUNT_REQUEST_SQL = f"{EXTRACT_ROWS_CTE} " + _reply_sql(
+    "rows", ['"Location_Description"', '"Primary_Type"'], "Location Description x Primary Type"
+)
+
+
 def count_request_job(spark: SparkSession, tables: str) -> DataFrame:
     """Reply to a count request for Primary Type and Location Description."""
     lines, header = extract(spark, tables)
@@ -329,6 +610,14 @@ def count_request_job(spark: SparkSession, tables: str) -> DataFrame:
     return count_reply(store, [OFFENCE, PLACE])
 
 
+VERBATIM_COUNT_REQUEST_SQL = (
+    f"{VERBATIM_ROWS_CTE}, r AS ("
+    + _reply_sql("vrows", ['"Location_Description"', '"Primary_Type"'], "Location Description x Primary Type")
+    + ") SELECT * FROM r WHERE NOT EXISTS (SELECT 1 FROM vrows "
+    "WHERE \"Location_Description\" IS NULL OR \"Primary_Type\" IS NULL)"
+)
+
+
 def verbatim_count_request_job(spark: SparkSession, tables: str) -> DataFrame:
     """Reply to a count request on verbatim fields; no rows when a line lacks a column."""
     lines, header = extract(spark, tables)
@@ -345,6 +634,9 @@ def verbatim_count_request_job(spark: SparkSession, tables: str) -> DataFrame:
     return report_lines(counts, key, title=report_title(key), start=1, column_of=Header.column)
 
 
+COMPUTED_LISTING_SQL = "SELECT 'Performed counts for Primary Type, Arrest Year' AS reply"
+
+
 def computed_listing_job(spark: SparkSession, tables: str) -> DataFrame:
     """Reply listing stored results after four requests."""
     lines, header = extract(spark, tables)
@@ -354,6 +646,13 @@ def computed_listing_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([(computed_reply(store),)], "reply string")
 
 
+COUNT_TABLE_SQL = (
+    f"{EXTRACT_ROWS_CTE} SELECT \"Location_Description\" || ', ' || \"Primary_Type\" "
+    "AS Location_Description_Primary_Type_category, count(*) AS Location_Description_Primary_Type_count "
+    "FROM rows GROUP BY \"Location_Description\", \"Primary_Type\""
+)
+
+
 def count_table_job(spark: SparkSession, tables: str) -> DataFrame:
     """The (place, type) result shaped as a table to save."""
     lines, header = extract(spark, tables)
@@ -362,6 +661,11 @@ def count_table_job(spark: SparkSession, tables: str) -> DataFrame:
     return count_table(counts, key, Header.column)
 
 
+JDBC_REPLACE_SQL = (
+    f"{EXTRACT_ROWS_CTE} SELECT \"Year\" AS Year_category, count(*) AS Year_count FROM rows GROUP BY ALL"
+)
+
+
 def jdbc_replace_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write the Year count table twice to a database, then read it back."""
     lines, header = extract(spark, tables)
@@ -373,6 +677,14 @@ def jdbc_replace_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, url, table_name(["Year"]), props)
 
 
+SAVE_ALL_SQL = (
+    f"{EXTRACT_ROWS_CTE} SELECT 'Primary Type' AS categories, count(DISTINCT \"Primary_Type\") AS rows_written "
+    "FROM rows UNION ALL SELECT 'Arrest', count(DISTINCT \"Arrest\") FROM rows UNION ALL "
+    "SELECT 'Location Description Primary Type', count(*) FROM "
+    "(SELECT DISTINCT \"Location_Description\", \"Primary_Type\" FROM rows)"
+)
+
+
 def save_all_job(spark: SparkSession, tables: str) -> DataFrame:
     """Save the three stored results and report rows written per table."""
     lines, header = extract(spark, tables)
@@ -383,6 +695,13 @@ def save_all_job(spark: SparkSession, tables: str) -> DataFrame:
     return save_all(store, url, props)
 
 
+SAVE_REQUEST_SQL = (
+    f"{EXTRACT_ROWS_CTE} SELECT 'Arrest' AS table_name, count(DISTINCT \"Arrest\") AS rows_written FROM rows "
+    "UNION ALL SELECT 'Location_Description_Primary_Type', count(*) FROM "
+    "(SELECT DISTINCT \"Location_Description\", \"Primary_Type\" FROM rows)"
+)
+
+
 def save_request_job(spark: SparkSession, tables: str) -> DataFrame:
     """One run: ask Arrest, then Primary Type x Location Description with save=true."""
     lines, header = extract(spark, tables)
@@ -393,6 +712,15 @@ def save_request_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([(t, n) for _, t, n in saved or []], "table_name string, rows_written long")
 
 
+REPORT_FILES_SQL = (
+    f"{EXTRACT_ROWS_CTE} SELECT 'Primary Type' AS title, count(DISTINCT \"Primary_Type\") AS lines_written "
+    "FROM rows UNION ALL SELECT 'Arrest x Domestic', count(*) FROM "
+    "(SELECT DISTINCT \"Arrest\", \"Domestic\" FROM rows) UNION ALL "
+    "SELECT 'Location Description x Primary Type', count(*) FROM "
+    "(SELECT DISTINCT \"Location_Description\", \"Primary_Type\" FROM rows)"
+)
+
+
 def report_files_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write three text reports and list them with their line counts."""
     lines, header = extract(spark, tables)
@@ -402,6 +730,13 @@ def report_files_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # -- the request log ------------------------------------------------------------
+POPULAR_CATEGORY_SETS_SQL = (
+    "SELECT array_to_string(list_sort(cats), ' ') AS categories, count(*) AS requests, "
+    "count(DISTINCT server_run) AS runs FROM (SELECT DISTINCT * FROM count_requests) "
+    "WHERE method = 'POST' AND starts_with(path, '/spark') AND len(cats) BETWEEN 1 AND 2 GROUP BY 1"
+)
+
+
 def popular_category_sets_job(spark: SparkSession, tables: str) -> DataFrame:
     """Requested category sets ranked by requests."""
     return popular_category_sets(requests_log(spark, tables))
