@@ -1,7 +1,8 @@
 """Approximate counts: distinct values per column and heavy hitters.
 
-``approx_distinct`` is one aggregate of HyperLogLog++ sketches, one per column,
-merged across tasks: a single pass, no data shuffle.
+``approx_distinct`` is one aggregate of HyperLogLog sketches (Apache
+DataSketches, ``hll_sketch_agg``), one per column, merged across tasks: a
+single pass and no data shuffle; each task ships one compact sketch per column.
 
 ``heavy_hitters`` uses mergeable Misra-Gries summaries (Agarwal et al.,
 "Mergeable Summaries", PODS 2012). Each task keeps at most ``capacity``
@@ -27,15 +28,18 @@ from tallyframe.operators.categories import check_names, quoted
 from tallyframe.session import reliable_checkpoint
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
     """``(category, approx_distinct)``: estimated distinct non-NULL values per column.
 
-    ``rsd`` is the relative standard deviation of HyperLogLog++; 0.01 keeps
-    the estimate well inside 5% of the exact number.
+    ``lg_k`` is the log2 of the sketch's register count; 14 gives a relative
+    standard error near 0.8%, well inside 5% of the exact number. Values
+    compare exactly (bytes), and a column of only NULLs gives 0.
     """
     cols = list(columns)
     check_names(df.columns, cols)
-    one = df.agg(*[F.approx_count_distinct(quoted(c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)])
+    one = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(quoted(c), lg_k)).alias(f"_d{i}") for i, c in enumerate(cols)]
+    )
     return one.select(
         F.stack(
             F.lit(len(cols)),
