@@ -67,6 +67,26 @@ def split_standard(line: Column | str) -> Column:
     return _split_even(F.when(odd, F.concat(c, F.lit('"'))).otherwise(c))
 
 
+FIRST_FIELD_PATTERN = r'^((?:"[^"]*+"|[^,"]++)*+),'
+
+
+def first_standard(line: Column | str) -> Column:
+    """First field of ``split_standard``, found by scanning only that field."""
+    c = _col(line)
+    odd = (quote_count(c) % 2) == 1
+    text = F.concat(F.when(odd, F.concat(c, F.lit('"'))).otherwise(c), F.lit(","))
+    return F.regexp_extract(text, FIRST_FIELD_PATTERN, 1)
+
+
+def first_verbatim(line: Column | str) -> Column:
+    """First field of ``split_verbatim``, found by scanning only that field."""
+    c = _col(line)
+    odd = (quote_count(c) % 2) == 1
+    text = F.concat(F.when(odd, F.concat(F.lit('"'), c)).otherwise(c), F.lit(","))
+    first = F.regexp_extract(text, FIRST_FIELD_PATTERN, 1)
+    return F.when(odd, F.substring(first, 2, 2147483647)).otherwise(first)
+
+
 def decode_field(raw: Column) -> Column:
     """Ordinary CSV decoding of one raw field, then trimming.
 

@@ -41,7 +41,7 @@ from tallyframe.plans.report import INVALID_CATEGORY, report_lines, report_title
 from tallyframe.plans.service import outcome_summary, popular_category_sets, serve_requests
 from tallyframe.plans.sinks import DERBY_DRIVER, count_table, read_table, save_all, table_name, write_table
 from tallyframe.plans.store import CountStore
-from tallyframe.session import scratch_path
+from tallyframe.session import scratch_path, spread
 from tallyframe.sources.extract import (
     Header,
     bind_columns,
@@ -166,7 +166,8 @@ def _reply_sql(source: str, key_cols: list[str], title: str | None, start: int =
 
 # -- inputs -----------------------------------------------------------------
 def reports(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables}/crime_reports.parquet")
+    """The report export, spread over the cores when it is read as few partitions."""
+    return spread(spark.read.parquet(f"{tables}/crime_reports.parquet"), "id")
 
 
 def extract(spark: SparkSession, tables: str) -> tuple[DataFrame, Header]:

@@ -43,6 +43,21 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core of the cluster a share of a small, CPU-heavy input.
+
+    A small file of one row group is read as one partition, and per-row work
+    on it (parsing, expanding) would run in a single task. When ``df`` has
+    fewer partitions than the cluster's default parallelism it is hash
+    partitioned on ``keys`` (or round-robin) into that many; a large input
+    already has more splits than cores and passes through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder path under the checkpoint folder, unique to this call."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -24,8 +24,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.session import spread
 from tallyframe.functions.text import (
     decode_field,
+    first_standard,
+    first_verbatim,
     quote_count,
     split_standard,
     split_verbatim,
@@ -120,13 +123,13 @@ def drop_header_rows(lines: DataFrame, header: Header, keep_line: bool = False)
     whose first field happens to equal it; blank, short and long lines stay.
     With ``keep_line`` the raw ``line`` is kept too.
     """
-    trimmed = lines.select(
+    kept = lines.where(trim_chars(first_verbatim("line")) != F.lit(header.first))
+    return kept.select(
         "file_name",
         "line_no",
         *(["line"] if keep_line else []),
         F.transform(split_verbatim("line"), trim_chars).alias("fields"),
     )
-    return trimmed.where(F.get("fields", 0) != F.lit(header.first))
 
 
 def bind_columns(kept: DataFrame, header: Header) -> DataFrame:
@@ -158,12 +161,11 @@ def csv_scan(lines: DataFrame, header: Header | None = None, provenance: bool =
     """
     h = header or discover_header(lines)
     keep = ["file_name", "line_no"] if provenance else []
-    split = lines.select(*keep, "line", split_standard("line").alias("_f"))
-    kept = split.where(
-        (trim_chars("line") != F.lit(""))
-        & (decode_field(F.get("_f", 0)) != F.lit(h.standard_names[0]))
+    kept = lines.where(
+        (trim_chars("line") != F.lit("")) & (decode_field(first_standard("line")) != F.lit(h.standard_names[0]))
     )
-    return kept.select(*keep, *_standard_values(F.col("_f"), h))
+    split = kept.select(*keep, split_standard("line").alias("_f"))
+    return split.select(*keep, *_standard_values(F.col("_f"), h))
 
 
 LINE_STATUSES = ("blank", "header", "id_clash", "odd_quotes", "short", "long", "ok")
@@ -182,7 +184,7 @@ def line_validation(lines: DataFrame, header: Header, keep_line: bool = False) -
     status = (
         F.when(t == F.lit(""), "blank")
         .when(t == F.lit(header.line), "header")
-        .when(decode_field(F.get(f, 0)) == F.lit(header.standard_names[0]), "id_clash")
+        .when(decode_field(first_standard("line")) == F.lit(header.standard_names[0]), "id_clash")
         .when((quote_count("line") % 2) == 1, "odd_quotes")
         .when(F.size(f) < n, "short")
         .when(F.size(f) > n, "long")
@@ -209,18 +211,16 @@ def read_mode_disagreements(lines: DataFrame, header: Header) -> DataFrame:
     """
     sf = F.col("_s")
     vf = F.col("_v")
-    parsed = lines.select(
+    kept = lines.where(
+        (trim_chars("line") != F.lit(""))
+        & (decode_field(first_standard("line")) != F.lit(header.standard_names[0]))
+        & (trim_chars(first_verbatim("line")) != F.lit(header.first))
+    ).select(
         "file_name",
         "line_no",
-        "line",
         split_standard("line").alias("_s"),
         F.transform(split_verbatim("line"), trim_chars).alias("_v"),
     )
-    kept = parsed.where(
-        (trim_chars("line") != F.lit(""))
-        & (decode_field(F.get(sf, 0)) != F.lit(header.standard_names[0]))
-        & (F.get(vf, 0) != F.lit(header.first))
-    )
     pairs = F.array(
         *[
             F.struct(
@@ -275,5 +275,9 @@ def header_consistency(lines: DataFrame) -> DataFrame:
 
 
 def read_extract_table(spark, path: str) -> DataFrame:
-    """The line table of an extract, as stored in Parquet."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    """The line table of an extract, as stored in Parquet, spread over the cores.
+
+    Parsing is the costly step, so a small table read as few partitions is
+    spread by ``(file_name, line_no)`` first (see ``tallyframe.session.spread``).
+    """
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS), "file_name", "line_no")
