@@ -165,9 +165,10 @@ def _reply_sql(source: str, key_cols: list[str], title: str | None, start: int =
 
 
 # -- inputs -----------------------------------------------------------------
-def reports(spark: SparkSession, tables: str) -> DataFrame:
-    """The report export, spread over the cores when it is read as few partitions."""
-    return spread(spark.read.parquet(f"{tables}/crime_reports.parquet"), "id")
+def reports(spark: SparkSession, tables: str, heavy: bool = False) -> DataFrame:
+    """The report export; for CPU-heavy jobs, spread over the cores when read as few partitions."""
+    df = spark.read.parquet(f"{tables}/crime_reports.parquet")
+    return spread(df, "id") if heavy else df
 
 
 def extract(spark: SparkSession, tables: str) -> tuple[DataFrame, Header]:
@@ -255,7 +256,7 @@ ALL_SINGLE_COUNTS_SQL = f"SELECT category, value, count(*) AS count FROM {_UNPIV
 
 def all_single_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """One-column counts of every text column, in one long table."""
-    df = reports(spark, tables)
+    df = reports(spark, tables, heavy=True)
     return value_counts_long(df, report_columns(df))
 
 
@@ -264,7 +265,7 @@ PAIR_COLUMNS = ("primary_type", "location_description", "arrest", "domestic", "d
 
 def pair_counts_for_columns_job(spark: SparkSession, tables: str) -> DataFrame:
     """Two-column counts for the 15 pairs of six columns, in one long table."""
-    return pair_counts_long(reports(spark, tables), PAIR_COLUMNS)
+    return pair_counts_long(reports(spark, tables, heavy=True), PAIR_COLUMNS)
 
 
 CATEGORY_PROFILE_SQL = (
@@ -279,7 +280,7 @@ CATEGORY_PROFILE_SQL = (
 
 def category_profile_job(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct values, gaps and commonest value of every text column."""
-    df = reports(spark, tables)
+    df = reports(spark, tables, heavy=True)
     return category_profile(df, report_columns(df))
 
 
@@ -297,12 +298,12 @@ def label_collisions_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_heavy_hitters_job(spark: SparkSession, tables: str) -> DataFrame:
     """Blocks holding at least 1% of rows, with counts within 0.1% of all rows."""
-    return heavy_hitters(reports(spark, tables), "block", support=0.01, error=0.001)
+    return heavy_hitters(reports(spark, tables, heavy=True), "block", support=0.01, error=0.001)
 
 
 def approx_distinct_per_column_job(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct values of every text column."""
-    df = reports(spark, tables)
+    df = reports(spark, tables, heavy=True)
     return approx_distinct(df, report_columns(df))
 
 
@@ -335,7 +336,7 @@ LATEST_REPORT_VERSIONS_SQL = f"{_LATEST_CTE} SELECT * FROM latest"
 def latest_report_versions_job(spark: SparkSession, tables: str) -> DataFrame:
     """The current version of every report, written as the current-version table."""
     path = scratch_path(spark, "current-reports")
-    latest_versions(reports(spark, tables)).write.mode("overwrite").parquet(path)
+    latest_versions(reports(spark, tables, heavy=True)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -344,7 +345,7 @@ REPORT_VERSION_UPSERT_SQL = LATEST_REPORT_VERSIONS_SQL
 
 def report_version_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert the reports batch by batch (one batch per year of publication)."""
-    df = reports(spark, tables)
+    df = reports(spark, tables, heavy=True)
     folder = scratch_path(spark, "current-by-batch")
     current = None
     years: list[int | None] = list(version_years(df))
@@ -365,7 +366,7 @@ CURRENT_TYPE_COUNTS_SQL = f"{_LATEST_CTE} SELECT primary_type, count(*) AS count
 
 def current_type_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Current reports per primary_type, each report once in its latest version."""
-    return count_by(latest_versions(reports(spark, tables)), ["primary_type"])
+    return count_by(latest_versions(reports(spark, tables, heavy=True)), ["primary_type"])
 
 
 # -- stores over the report export --------------------------------------------

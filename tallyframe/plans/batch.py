@@ -47,8 +47,13 @@ def verbatim_split(
 
 
 def write_text_lines(report: DataFrame, path: str) -> None:
-    """Write ``(position, line)`` rows as text, in position order."""
-    report.orderBy("position").select("line").write.mode("overwrite").text(path)
+    """Write numbered ``(position, line)`` rows as text, in position order.
+
+    ``report`` comes from ``report_lines``, whose partitions already hold
+    consecutive position ranges in order, so sorting within each partition
+    gives part files that read in order, without another shuffle.
+    """
+    report.sortWithinPartitions("position").select("line").write.mode("overwrite").text(path)
 
 
 def missing_field_lines(lines: DataFrame, header: Header, names: Sequence[str]) -> int:

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 @pytest.fixture(scope="module")
 def reports(spark, sf001):
-    return spark.read.parquet(f"{sf001}/crime_reports.parquet").cache()
+    df = spark.read.parquet(f"{sf001}/crime_reports.parquet").cache()
+    yield df
+    df.unpersist()
 
 
 def test_counts_sum_to_rows(reports):

@@ -12,6 +12,7 @@ def plan_text(df) -> str:
 
 
 def test_count_reads_only_its_column_and_aggregates_partially(spark, sf001):
+    spark.catalog.clearCache()
     df = spark.read.parquet(f"{sf001}/crime_reports.parquet")
     plan = plan_text(count_by(df, ["primary_type"]))
     assert "ReadSchema: struct<primary_type:string>" in plan

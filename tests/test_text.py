@@ -128,3 +128,27 @@ def test_disagreements_only_where_readings_differ(spark):
     header = discover_header(lines)
     got = sorted(tuple(r) for r in read_mode_disagreements(lines, header).collect())
     assert got == [("f.csv", 3, "A", "q", '"q"'), ("f.csv", 4, "B", "", None)]
+
+
+def test_csv_files_both_modes(spark, tmp_path):
+    from tallyframe.sources.files import read_csv
+
+    (tmp_path / "edge.csv").write_text("\n".join(EDGE) + "\n", encoding="utf-8")
+    std = read_csv(spark, str(tmp_path))
+    assert std.columns == ["ID", "Kind", "Place"] and std.count() == 9
+    assert counts(std, "Kind") == [("THEFT", 5), ("BATTERY", 2), ('say "hi"', 1), ("theft", 1)]
+    verb = read_csv(spark, str(tmp_path), mode="verbatim")
+    assert counts(verb, "Place") == [("STREET", 5), ('"SCHOOL, PUBLIC"', 2), ("", 1), ('""', 1)]
+
+
+def test_empty_csv_file_fails(spark, tmp_path):
+    from tallyframe.sources.files import read_csv
+
+    (tmp_path / "empty.csv").write_text("", encoding="utf-8")
+    with pytest.raises(ValueError):
+        read_csv(spark, str(tmp_path / "empty.csv"))
+
+
+def test_header_only_gives_no_rows(spark):
+    lines = lines_frame(spark, {"f.csv": ["ID,A,B"]})
+    assert csv_scan(lines, discover_header(lines)).count() == 0
