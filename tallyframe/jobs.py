@@ -54,6 +54,7 @@ from tallyframe.sources.extract import (
     read_extract_table,
     read_mode_disagreements,
     split_fields,
+    verbatim_rows,
 )
 
 PLACE = "Location Description"
@@ -168,7 +169,7 @@ def _reply_sql(source: str, key_cols: list[str], title: str | None, start: int =
 def reports(spark: SparkSession, tables: str, heavy: bool = False) -> DataFrame:
     """The report export; for CPU-heavy jobs, spread over the cores when read as few partitions."""
     df = spark.read.parquet(f"{tables}/crime_reports.parquet")
-    return spread(df, "id") if heavy else df
+    return spread(df) if heavy else df
 
 
 def extract(spark: SparkSession, tables: str) -> tuple[DataFrame, Header]:
@@ -461,7 +462,7 @@ BIND_COLUMNS_SQL = f"{VERBATIM_ROWS_CTE} SELECT * EXCLUDE (line) FROM vrows"
 def bind_columns_job(spark: SparkSession, tables: str) -> DataFrame:
     """Verbatim lines bound to the header's columns."""
     lines, header = extract(spark, tables)
-    return bind_columns(drop_header_rows(lines, header), header)
+    return verbatim_rows(lines, header)
 
 
 SELECT_CATEGORIES_SQL = f"{EXTRACT_ROWS_CTE} SELECT \"Arrest\", \"Year\" FROM rows"

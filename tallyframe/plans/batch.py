@@ -11,7 +11,7 @@ from tallyframe.operators.categories import check_names
 from tallyframe.operators.counts import count_by
 from tallyframe.plans.report import report_lines, report_title, write_report
 from tallyframe.plans.store import CountStore
-from tallyframe.sources.extract import Header, bind_columns, csv_scan, drop_header_rows, line_validation
+from tallyframe.sources.extract import Header, csv_scan, line_validation, verbatim_rows
 
 PLACE = "Location Description"
 OFFENCE = "Primary Type"
@@ -39,7 +39,7 @@ def verbatim_split(
     where the original service would have failed the whole request.
     """
     key = check_names(header.names, names)
-    bound = bind_columns(drop_header_rows(lines, header, keep_line=True), header)
+    bound = verbatim_rows(lines, header, keep_line=True)
     missing = F.lit(False)
     for n in key:
         missing = missing | F.col(f"`{Header.column(n)}`").isNull()

@@ -139,9 +139,17 @@ def bind_columns(kept: DataFrame, header: Header) -> DataFrame:
     return kept.select("file_name", "line_no", *extra, *cols)
 
 
-def verbatim_rows(lines: DataFrame, header: Header) -> DataFrame:
-    """``bind_columns`` of ``drop_header_rows``: the verbatim reading of an extract."""
-    return bind_columns(drop_header_rows(lines, header), header)
+def verbatim_rows(lines: DataFrame, header: Header, keep_line: bool = False) -> DataFrame:
+    """``bind_columns`` of ``drop_header_rows``: the verbatim reading of an extract.
+
+    Equal to composing the two, but each bound field is trimmed on its own
+    (plain expressions inside generated code) instead of trimming the whole
+    field array with a higher-order function first.
+    """
+    kept = lines.where(trim_chars(first_verbatim("line")) != F.lit(header.first))
+    raw = kept.select("file_name", "line_no", "line", split_verbatim("line").alias("_v"))
+    cols = [trim_chars(F.get("_v", i)).alias(c) for c, i in header.positions()]
+    return raw.select("file_name", "line_no", *(["line"] if keep_line else []), *cols)
 
 
 def _standard_values(fields: Column, header: Header) -> list[Column]:

@@ -152,3 +152,13 @@ def test_empty_csv_file_fails(spark, tmp_path):
 def test_header_only_gives_no_rows(spark):
     lines = lines_frame(spark, {"f.csv": ["ID,A,B"]})
     assert csv_scan(lines, discover_header(lines)).count() == 0
+
+
+def test_verbatim_rows_equal_bind_of_drop(edge):
+    from tallyframe.sources.extract import verbatim_rows
+
+    lines, header = edge
+    a = verbatim_rows(lines, header)
+    b = bind_columns(drop_header_rows(lines, header), header)
+    assert a.columns == b.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
