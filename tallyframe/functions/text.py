@@ -41,7 +41,7 @@ def _split_even(text: Column) -> Column:
 def split_verbatim(line: Column | str) -> Column:
     """Split at each comma followed by an even number of quotes up to the end.
 
-    This is the lookahead rule of the original service, fields untouched.
+    This is the counting service's lookahead rule, fields untouched.
     On a line with an odd number of quotes the separators are the commas with
     an odd number of quotes before them, so one quote is put in front to make
     the forward scan see even parity, and removed again from the first field.

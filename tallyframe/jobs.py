@@ -61,7 +61,7 @@ PLACE = "Location Description"
 OFFENCE = "Primary Type"
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- expected results in SQL (DuckDB) ----------------------------------------------
 # Each *_SQL constant states in DuckDB SQL what the job beside it returns, over
 # the tables registered as views under their names. The extract is parsed
 # with the same rules: RE2 needs no possessive quantifiers for the pattern.
@@ -631,7 +631,7 @@ def verbatim_count_request_job(spark: SparkSession, tables: str) -> DataFrame:
         return single_line(spark, INVALID_CATEGORY)
     counted, quarantined = verbatim_split(lines, header, key)
     if quarantined.limit(1).count():
-        # The request fails, as in the original service: no reply rows.
+        # The request fails, as it does in the counting service: no reply rows.
         return spark.createDataFrame([], "position long, line string")
     counts = count_by(counted, [Header.column(n) for n in key])
     return report_lines(counts, key, title=report_title(key), start=1, column_of=Header.column)

@@ -36,7 +36,7 @@ def verbatim_split(
 
     A kept line lacking one of the named columns (too few fields, blank lines
     included) is quarantined with ``file_name``, ``line_no`` and its raw line,
-    where the original service would have failed the whole request.
+    where the counting service would have failed the whole request.
     """
     key = check_names(header.names, names)
     bound = verbatim_rows(lines, header, keep_line=True)

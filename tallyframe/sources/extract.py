@@ -7,7 +7,7 @@ line break). Two readings are offered:
 * **standard** (``csv_scan``): ordinary CSV decoding. Quotes are removed,
   doubled quotes unescaped, values trimmed, missing fields are ``''``.
 * **verbatim** (``split_fields`` → ``drop_header_rows`` → ``bind_columns``): the
-  original service's reading. A comma separates fields exactly when an even
+  counting service's own reading. A comma separates fields exactly when an even
   number of quotes follows it; quotes stay in the values and missing fields
   are absent (NULL).
 

@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, path: str | list[str], mode: str = "standard")
     """CSV files as a table of text columns named by the header.
 
     ``standard`` decodes quotes and fills missing fields with ''; ``verbatim``
-    keeps quotes and leaves missing fields NULL, as the original service did.
+    keeps quotes and leaves missing fields NULL, as the counting service does.
     """
     lines, header = read_lines(spark, path)
     if mode == "standard":

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, on the sf0.01 and odd tables."""
+"""Each job against the DuckDB SQL that states its result, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ ORDERED = {"counts_descending_job": ("count", "block")}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_its_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     expected = duck_for(tables).execute(getattr(jobs, sql)).fetchdf()
     got = getattr(jobs, job)(spark, tables).toPandas()
