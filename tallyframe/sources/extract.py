@@ -243,34 +243,39 @@ def read_mode_disagreements(lines: DataFrame, header: Header) -> DataFrame:
     return kept.select("file_name", "line_no", F.inline(diffs))
 
 
-DISTINCT_HEADER_BROADCAST_LIMIT = 10_000
+DISTINCT_HEADER_LIMIT = 10_000
 
 
 def header_consistency(lines: DataFrame) -> DataFrame:
     """Per file: its trimmed header, whether it equals the first file's, repeats and line count.
 
-    Inner headers are found by a semi-join of lines against the distinct header
-    texts, broadcast when there are at most ``DISTINCT_HEADER_BROADCAST_LIMIT``
-    of them, so only candidate lines are shuffled; beyond that the lines are
-    pre-aggregated by text before the join.
+    Two scans: the header lines (``line_no = 1``, pushed to the scan), then
+    one aggregate over all lines by ``(file_name, candidate)``, where a line's
+    candidate is its trimmed text if that equals some file's header, else
+    NULL. The distinct header texts are collected to test candidates when
+    there are at most ``DISTINCT_HEADER_LIMIT`` of them; beyond that every
+    line's text is a candidate. The aggregate has a few rows per file, and a
+    join on ``(file_name, header)`` picks each file's own header count.
     """
     ref = discover_header(lines).line
-    t_lines = lines.select("file_name", "line_no", trim_chars("line").alias("t"))
-    heads = t_lines.where(F.col("line_no") == 1).select("file_name", F.col("t").alias("header"))
-    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-
-    others = t_lines.where(F.col("line_no") != 1)
-    distinct_heads = heads.select(F.col("header").alias("t")).distinct()
-    if distinct_heads.limit(DISTINCT_HEADER_BROADCAST_LIMIT + 1).count() <= DISTINCT_HEADER_BROADCAST_LIMIT:
-        others = others.join(F.broadcast(distinct_heads), "t", "left_semi")
-    by_text = others.groupBy("file_name", "t").agg(F.count(F.lit(1)).alias("n"))
+    t = trim_chars("line")
+    heads = lines.where(F.col("line_no") == 1).select("file_name", t.alias("header"))
+    distinct = [r["header"] for r in heads.select("header").distinct().limit(DISTINCT_HEADER_LIMIT + 1).collect()]
+    other = F.col("line_no") != F.lit(1)
+    if len(distinct) <= DISTINCT_HEADER_LIMIT:
+        candidate = F.when(other & t.isin(distinct), t)
+    else:
+        candidate = F.when(other, t)
+    per_text = lines.groupBy("file_name", candidate.alias("cand")).agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_text.groupBy("file_name").agg(F.sum("n").alias("lines"))
     inner = (
-        by_text.join(heads, (by_text["file_name"] == heads["file_name"]) & (by_text["t"] == heads["header"]))
-        .groupBy(by_text["file_name"])
+        per_text.join(heads, (per_text["file_name"] == heads["file_name"]) & (per_text["cand"] == heads["header"]))
+        .select(per_text["file_name"], "n")
+        .groupBy("file_name")
         .agg(F.sum("n").alias("inner_headers"))
     )
     return (
-        heads.join(counts, "file_name", "left")
+        heads.join(per_file, "file_name", "left")
         .join(inner, "file_name", "left")
         .select(
             "file_name",

@@ -162,3 +162,22 @@ def test_verbatim_rows_equal_bind_of_drop(edge):
     b = bind_columns(drop_header_rows(lines, header), header)
     assert a.columns == b.columns
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_header_consistency_flags_other_layouts(spark):
+    from tallyframe.sources.extract import header_consistency
+
+    lines = lines_frame(
+        spark,
+        {
+            "a.csv": ["ID,A,B", "1,x,y", " ID,A,B\r", "ID,A,B"],
+            "b.csv": ["ID,B,A", "2,y,x", "ID,A,B", "ID,B,A"],
+            "c.csv": ["ID,A,B "],
+        },
+    )
+    got = {r["file_name"]: tuple(r)[1:] for r in header_consistency(lines).collect()}
+    assert got == {
+        "a.csv": ("ID,A,B", True, 2, 4),
+        "b.csv": ("ID,B,A", False, 1, 4),
+        "c.csv": ("ID,A,B", True, 0, 1),
+    }
