@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 from tallyframe.operators.categories import check_names, quoted
 
 
+def count_by_positional(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows per observed combination of ``columns`` (in the given order): ``_k0.., _n``."""
+    agg = df.groupBy(*[quoted(k).alias(f"_k{i}") for i, k in enumerate(columns)])
+    return agg.agg(F.count(F.lit(1)).alias("_n"))
+
+
 def count_by(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rows per observed combination of the named columns.
 
@@ -27,12 +33,27 @@ def count_by(df: DataFrame, names: Sequence[str]) -> DataFrame:
     named ``count`` or holding dots from clashing.
     """
     keys = sorted(set(check_names(df.columns, names)))
-    agg = df.groupBy(*[quoted(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    agg = count_by_positional(df, keys)
     return agg.select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)], F.col("_n").alias("count"))
 
 
+def positional(counts: DataFrame, n_keys: int) -> DataFrame:
+    """A count result (keys, then count) with columns renamed by position: ``_k0.., _n``.
+
+    Renaming by position works even when a key is itself named ``count``.
+    """
+    return counts.toDF(*[f"_k{i}" for i in range(n_keys)], "_n")
+
+
+def positional_label(names: Sequence[str], column_of=None):
+    """``label_expr`` over a ``positional`` frame of ``key_columns(names, column_of)``."""
+    col = column_of or (lambda n: n)
+    keys = key_columns(names, column_of)
+    return F.concat_ws(
+        ", ", *[F.coalesce(F.col(f"_k{keys.index(col(n))}").cast("string"), F.lit("")) for n in sorted(names)]
+    )
+
+
 def label_expr(names: Sequence[str], column_of=None):
     """Label of a group: values in sorted-name order joined by ', ', NULL as ''.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.categories import check_names
-from tallyframe.operators.counts import count_by, key_columns
+from tallyframe.operators.counts import count_by_positional, key_columns
 
 
 MANIFEST_SCHEMA = "seq long, names array<string>, path string"
@@ -118,11 +118,11 @@ class CountStore:
         if self.source is None:
             raise LookupError(f"no stored result for {key_text(key)!r} and no source to count")
         cols = self.columns(key)
-        result = count_by(self.source, cols)
+        check_names(self.source.columns, cols)
+        result = count_by_positional(self.source, cols)
         path = f"{self.directory}/results/{hashlib.sha1(json.dumps(list(key)).encode()).hexdigest()}"
         obs = Observation()
-        positional = result.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(cols)], "count")
-        positional.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        result.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         entry = {"seq": len(self._entries), "names": list(key), "path": path}
         if obs.get["rows"] > 0:
             self._append_manifest(entry)
@@ -131,7 +131,7 @@ class CountStore:
     def _read(self, entry: dict, key: tuple[str, ...]) -> DataFrame:
         cols = self.columns(key)
         df = self.spark.read.parquet(entry["path"])
-        return df.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(cols)], "count")
+        return df.select(*[F.col(f"_k{i}").alias(c) for i, c in enumerate(cols)], F.col("_n").alias("count"))
 
     def results(self) -> list[tuple[tuple[str, ...], DataFrame]]:
         """Every stored result with its key, in stored order."""

@@ -124,8 +124,23 @@ def test_only_exact_true_saves(spark):
 
 
 def test_count_table_shape(spark):
-    counts = spark.createDataFrame([("x", None, 2)], "b string, a string, count long")
+    counts = spark.createDataFrame([(None, "x", 2)], "a string, b string, count long")
     t = count_table(counts, ["b", "a"])
     assert table_name(["b", "a"]) == "a_b"
     assert [tuple(r) for r in t.collect()] == [(", x", 2)]
     assert t.columns == ["a_b_category", "a_b_count"]
+
+
+def test_awkward_names_count_and_save(spark):
+    lines = lines_frame(spark, {"f.csv": ["ID,a.b,count,Year", "1,x,3,2015", "2,x,4,2015"]})
+    header = discover_header(lines)
+    store = extract_store(spark, scratch_path(spark, "t-store"), csv_scan(lines, header), header)
+    for names in (["a.b"], ["count"], ["Year", "count"]):
+        store.counts(names)
+    url = derby()
+    got = sorted(tuple(r) for r in save_all(store, url, PROPS).collect())
+    assert got == [("Year count", 2), ("a.b", 1), ("count", 2)]
+    assert sorted(tuple(r) for r in read_table(spark, url, "Year_count", PROPS).collect()) == [
+        ("2015, 3", 1), ("2015, 4", 1)
+    ]
+    assert read_table(spark, url, "a.b", PROPS).columns == ["a.b_category", "a.b_count"]
