@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.approx import approx_distinct, heavy_hitters
 from tallyframe.operators.categories import check_names
-from tallyframe.operators.cleaning import trim_fields
+from tallyframe.operators.cleaning import folded, trim_fields
 from tallyframe.operators.counts import (
     category_profile,
     count_by,
@@ -28,7 +28,13 @@ from tallyframe.operators.counts import (
     value_counts_long,
 )
 from tallyframe.operators.ordering import counts_descending, top_k
-from tallyframe.operators.versions import batch_of_year, latest_versions, upsert_latest, version_years
+from tallyframe.operators.versions import (
+    batch_of_year,
+    latest_versions,
+    revision_changes,
+    upsert_latest,
+    version_years,
+)
 from tallyframe.plans.batch import ingest, pair_report, report_files, verbatim_split, write_text_lines
 from tallyframe.plans.replies import (
     category_reply,
@@ -313,6 +319,31 @@ TRIM_FIELDS_SQL = "SELECT id, " + ", ".join(
 ) + " FROM crime_reports"
 
 
+FOLDED_TYPE_COUNTS_SQL = (
+    f"SELECT upper({_trim_sql('primary_type')}) AS primary_type, count(*) AS count FROM crime_reports GROUP BY 1"
+)
+
+
+def folded_type_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per offence category with padding, tabs and case differences folded."""
+    df = reports(spark, tables)
+    return count_by(df.select(folded("primary_type").alias("primary_type")), ["primary_type"])
+
+
+REVISION_CHANGES_SQL = (
+    "WITH u AS (SELECT DISTINCT id, category, value FROM crime_reports UNPIVOT INCLUDE NULLS (value FOR category IN ("
+    + ", ".join(REPORT_TEXT_COLUMNS) + "))), "
+    "per AS (SELECT id, category, count(*) AS n FROM u GROUP BY ALL) "
+    "SELECT category, CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS reports_changed FROM per GROUP BY category"
+)
+
+
+def revision_changes_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per text column, how many reports changed it across their published versions."""
+    df = reports(spark, tables, heavy=True)
+    return revision_changes(df, report_columns(df))
+
+
 def trim_fields_job(spark: SparkSession, tables: str) -> DataFrame:
     """The report export with every text field trimmed and NULL as ''."""
     return trim_fields(reports(spark, tables))

@@ -22,3 +22,8 @@ def trim_fields(df: DataFrame) -> DataFrame:
             c = trim_chars(F.coalesce(c, F.lit("")))
         cols.append(c.alias(f.name))
     return df.select(*cols)
+
+
+def folded(col_name: str):
+    """A text column trimmed of U+0000..U+0020 and upper-cased; NULL stays NULL."""
+    return F.upper(trim_chars(quoted(col_name)))

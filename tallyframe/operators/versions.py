@@ -57,3 +57,29 @@ def batch_of_year(reports: DataFrame, year: int | None, version: str = "updated_
     """The rows whose version time falls in ``year`` (None: unparseable times)."""
     y = F.year(parse_report_time(quoted(version)))
     return reports.where(y.isNull() if year is None else (y == F.lit(year)))
+
+
+def revision_changes(reports: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
+    """Per column: how many report ids hold more than one value across their rows.
+
+    ``(category, reports_changed)``; NULL counts as a value, so a field going
+    from NULL to a value is a change. Each row is stacked once per column and
+    reduced to distinct ``(id, column, value)`` triples by partial
+    aggregation before the shuffle, so an id published very often does not
+    concentrate rows in one task. Columns no revision changes give 0.
+    """
+    cols = list(columns)
+    stacked = reports.select(
+        quoted(key).alias("_id"),
+        F.stack(F.lit(len(cols)), *[x for c in cols for x in (F.lit(c), quoted(c).cast("string"))]).alias(
+            "category", "value"
+        ),
+    )
+    per_id = (
+        stacked.groupBy("_id", "category", "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("_id", "category")
+        .agg(F.count(F.lit(1)).alias("values"))
+    )
+    changed = per_id.groupBy("category").agg(F.count(F.when(F.col("values") >= 2, True)).alias("reports_changed"))
+    return changed.select("category", F.col("reports_changed").cast("long"))
