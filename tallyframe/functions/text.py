@@ -95,7 +95,7 @@ def decode_field(raw: Column) -> Column:
     """
     t = trim_chars(raw)
     quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.regexp_extract(t, r'(?s)^"(.*)"$', 1)
+    inner = t.substr(F.lit(2), F.length(t) - F.lit(2))
     return F.when(quoted, trim_chars(F.replace(inner, F.lit('""'), F.lit('"')))).otherwise(t)
 
 
