@@ -22,7 +22,6 @@ from tallyframe.operators.counts import (
     count_by,
     label_collisions,
     labelled_counts,
-    labelled_groups,
     pair_counts_long,
     text_columns,
     value_counts_long,
@@ -50,7 +49,6 @@ from tallyframe.plans.store import CountStore
 from tallyframe.session import scratch_path, spread
 from tallyframe.sources.extract import (
     Header,
-    bind_columns,
     csv_scan,
     discover_header,
     drop_header_rows,

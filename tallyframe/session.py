@@ -52,8 +52,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     partitioned on ``keys`` (or round-robin) into that many; a large input
     already has more splits than cores and passes through unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the layout to the planner.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
 

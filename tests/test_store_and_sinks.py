@@ -6,7 +6,6 @@ import uuid
 
 import pytest
 from conftest import lines_frame
-from pyspark.sql import functions as F
 
 from tallyframe.operators.categories import UnknownCategoryError
 from tallyframe.plans.replies import category_reply, computed_reply, count_reply, extract_store, handle_count_request
