@@ -45,3 +45,19 @@ def read_csv(spark: SparkSession, path: str | list[str], mode: str = "standard")
     if mode == "verbatim":
         return verbatim_rows(lines, header).drop("file_name", "line_no")
     raise ValueError(f"mode must be 'standard' or 'verbatim', not {mode!r}")
+
+
+def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the lines of CSV files arriving under ``path``, each file whole.
+
+    Columns as for a line table (``line_no`` NULL); pass the header of the
+    extract, e.g. from ``read_lines`` on the first file, to the readings.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("line"),
+    )

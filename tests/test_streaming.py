@@ -66,3 +66,18 @@ def test_request_replies_survive_a_restart(spark):
     expected = serve_requests(log, rows, header.names, Header.column)
     assert got.count() == 7
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_pair_counts_from_arriving_csv_files(spark, tmp_path):
+    from tallyframe.sources.files import read_csv, read_lines, read_lines_stream
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, body in FILES.items():
+        (landing / name).write_text("\n".join(body) + "\n", encoding="utf-8")
+    _, header = read_lines(spark, str(landing))
+    stream = read_lines_stream(spark, str(landing), max_files_per_trigger=1)
+    start_pair_counts(stream, header, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    expected = count_by(read_csv(spark, str(landing)), ["Location_Description", "Primary_Type"])
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
