@@ -48,12 +48,17 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     A small file of one row group is read as one partition, and per-row work
     on it (parsing, expanding) would run in a single task. When ``df`` has
-    fewer partitions than the cluster's default parallelism it is hash
-    partitioned on ``keys`` (or round-robin) into that many; a large input
-    already has more splits than cores and passes through unchanged.
+    fewer partitions than the cluster's default parallelism (capped at
+    ``spark.sql.shuffle.partitions``, so a tiny input on a large cluster is
+    not cut into thousands of near-empty tasks) it is hash partitioned on
+    ``keys`` (or round-robin) into that many; a large input already has more
+    splits than that and passes through unchanged.
     """
     try:
-        target = df.sparkSession.sparkContext.defaultParallelism
+        spark = df.sparkSession
+        target = min(
+            spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        )
         partitions = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) leave the layout to the planner.
