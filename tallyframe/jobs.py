@@ -2,9 +2,10 @@
 
 Each job takes a ``SparkSession`` and the folder holding the tables as
 Parquet (``extract_lines``, ``crime_reports``, ``count_requests``) and
-returns a DataFrame. Jobs that write (tables, text reports, stores, JDBC)
-write under a new folder inside the session's checkpoint folder, and JDBC
-tables go to an in-memory Derby database unless a URL is given.
+returns a DataFrame. Jobs that write (tables, text reports, stores) write
+under a new folder inside the session's checkpoint folder; jobs that save
+JDBC tables write them to a new in-memory Derby database (local mode). On a
+cluster, call the functions they are built from with a real JDBC URL.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from tallyframe.sources.extract import Header, csv_scan, discover_header
 from tallyframe.streaming.pair_counts import start_pair_counts
 from tallyframe.streaming.replies import RequestReplies, read_replies, start_request_replies
 
+# Made-up extract files: padded, quoted, blank, repeated-header, carriage-return and long lines.
 FILES = {
     "a.csv": ["ID,Primary Type,Location Description", "1,THEFT,STREET", '2,THEFT,"SCHOOL, PUBLIC"', ""],
     "b.csv": ["ID,Primary Type,Location Description", "3, THEFT ,STREET", "ID,x,y", "4,BATTERY,"],
