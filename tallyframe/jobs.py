@@ -51,12 +51,11 @@ from tallyframe.session import scratch_path, spread
 from tallyframe.sources.extract import (
     Header,
     csv_scan,
-    discover_header,
     drop_header_rows,
     header_consistency,
     line_validation,
     list_categories,
-    read_extract_table,
+    open_extract,
     read_mode_disagreements,
     split_fields,
     verbatim_rows,
@@ -178,8 +177,7 @@ def reports(spark: SparkSession, tables: str, heavy: bool = False) -> DataFrame:
 
 
 def extract(spark: SparkSession, tables: str) -> tuple[DataFrame, Header]:
-    lines = read_extract_table(spark, f"{tables}/extract_lines.parquet")
-    return lines, discover_header(lines)
+    return open_extract(spark, f"{tables}/extract_lines.parquet")
 
 
 def requests_log(spark: SparkSession, tables: str) -> DataFrame:

@@ -294,3 +294,13 @@ def read_extract_table(spark, path: str) -> DataFrame:
     spread by ``(file_name, line_no)`` first (see ``tallyframe.session.spread``).
     """
     return spread(spark.read.parquet(path).select(*LINE_COLUMNS), "file_name", "line_no")
+
+
+def open_extract(spark, path: str) -> tuple[DataFrame, Header]:
+    """``(lines, header)`` of a stored line table.
+
+    The header is read from the table as stored (one pushed-down filter and a
+    top-1), before the lines are spread for parsing.
+    """
+    raw = spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread(raw, "file_name", "line_no"), discover_header(raw)
