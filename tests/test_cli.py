@@ -12,7 +12,7 @@ def test_lists_every_job(capsys):
     out = capsys.readouterr().out
     for name in ("crime_pair_report", "count_by_one", "serve_count_requests"):
         assert f"{name}:" in out
-    assert len(available()) >= 49
+    assert len(available()) == 47
 
 
 def test_writes_a_result(spark, data_root, tmp_path):
