@@ -6,6 +6,8 @@ it runs inside the JVM and whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,6 +89,45 @@ def first_verbatim(line: Column | str) -> Column:
     return F.when(odd, F.substring(first, 2, 2147483647)).otherwise(first)
 
 
+_SPACE = r"[\x00-\x20]"
+
+
+def _plain(value: str) -> bool:
+    return value == value.strip("".join(chr(c) for c in range(0x21))) and '"' not in value and "," not in value
+
+
+def first_value_is(line: Column | str, value: str) -> Column:
+    """Whether the first value of the standard reading equals ``value``.
+
+    For a trimmed ``value`` without quotes or commas this is one anchored
+    regular expression that stops after the first field: the field is the
+    value, or the value inside quotes (closed, or left open to the end of the
+    line), with only spaces and controls around it. Otherwise it decodes the
+    first field.
+    """
+    c = _col(line)
+    if not _plain(value):
+        return decode_field(first_standard(c)) == F.lit(value)
+    v = re.escape(value)
+    pattern = f'^{_SPACE}*(?:{v}{_SPACE}*(?:,|$)|"{_SPACE}*{v}{_SPACE}*(?:"{_SPACE}*(?:,|$)|$))'
+    return c.rlike(pattern)
+
+
+def first_field_is(line: Column | str, value: str) -> Column:
+    """Whether the trimmed first field of the verbatim reading equals ``value``.
+
+    For a trimmed ``value`` without quotes or commas the field can only be
+    the value with spaces around it, ended by a comma that separates (the
+    line then holds an even number of quotes) or by the end of the line; the
+    quote count is taken only for lines whose start matches.
+    """
+    c = _col(line)
+    if not _plain(value):
+        return trim_chars(first_verbatim(c)) == F.lit(value)
+    start = c.rlike(f"^{_SPACE}*{re.escape(value)}{_SPACE}*(?:,|$)")
+    return F.when(start, (quote_count(c) % 2) == 0).otherwise(F.lit(False))
+
+
 def decode_field(raw: Column) -> Column:
     """Ordinary CSV decoding of one raw field, then trimming.
 

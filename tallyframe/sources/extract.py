@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from tallyframe.session import spread
 from tallyframe.functions.text import (
     decode_field,
-    first_standard,
-    first_verbatim,
+    first_field_is,
+    first_value_is,
     quote_count,
     split_standard,
     split_verbatim,
@@ -123,7 +123,7 @@ def drop_header_rows(lines: DataFrame, header: Header, keep_line: bool = False)
     whose first field happens to equal it; blank, short and long lines stay.
     With ``keep_line`` the raw ``line`` is kept too.
     """
-    kept = lines.where(trim_chars(first_verbatim("line")) != F.lit(header.first))
+    kept = lines.where(~first_field_is("line", header.first))
     return kept.select(
         "file_name",
         "line_no",
@@ -146,7 +146,7 @@ def verbatim_rows(lines: DataFrame, header: Header, keep_line: bool = False) ->
     (plain expressions inside generated code) instead of trimming the whole
     field array with a higher-order function first.
     """
-    kept = lines.where(trim_chars(first_verbatim("line")) != F.lit(header.first))
+    kept = lines.where(~first_field_is("line", header.first))
     raw = kept.select("file_name", "line_no", "line", split_verbatim("line").alias("_v"))
     cols = [trim_chars(F.get("_v", i)).alias(c) for c, i in header.positions()]
     return raw.select("file_name", "line_no", *(["line"] if keep_line else []), *cols)
@@ -169,9 +169,7 @@ def csv_scan(lines: DataFrame, header: Header | None = None, provenance: bool =
     """
     h = header or discover_header(lines)
     keep = ["file_name", "line_no"] if provenance else []
-    kept = lines.where(
-        (trim_chars("line") != F.lit("")) & (decode_field(first_standard("line")) != F.lit(h.standard_names[0]))
-    )
+    kept = lines.where((trim_chars("line") != F.lit("")) & ~first_value_is("line", h.standard_names[0]))
     split = kept.select(*keep, split_standard("line").alias("_f"))
     return split.select(*keep, *_standard_values(F.col("_f"), h))
 
@@ -192,7 +190,7 @@ def line_validation(lines: DataFrame, header: Header, keep_line: bool = False) -
     status = (
         F.when(t == F.lit(""), "blank")
         .when(t == F.lit(header.line), "header")
-        .when(decode_field(first_standard("line")) == F.lit(header.standard_names[0]), "id_clash")
+        .when(first_value_is("line", header.standard_names[0]), "id_clash")
         .when((quote_count("line") % 2) == 1, "odd_quotes")
         .when(F.size(f) < n, "short")
         .when(F.size(f) > n, "long")
@@ -221,8 +219,8 @@ def read_mode_disagreements(lines: DataFrame, header: Header) -> DataFrame:
     vf = F.col("_v")
     kept = lines.where(
         (trim_chars("line") != F.lit(""))
-        & (decode_field(first_standard("line")) != F.lit(header.standard_names[0]))
-        & (trim_chars(first_verbatim("line")) != F.lit(header.first))
+        & ~first_value_is("line", header.standard_names[0])
+        & ~first_field_is("line", header.first)
     ).select(
         "file_name",
         "line_no",

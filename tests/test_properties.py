@@ -70,3 +70,20 @@ def test_trimming_twice_equals_once(spark, sf001):
     assert once.exceptAll(twice).count() == 0
     assert once.count() == df.count()
     assert once.where(F.col("location_description").isNull()).count() == 0
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet='IDa ,"\t', max_size=12), min_size=1, max_size=40))
+def test_first_value_checks_equal_the_general_path(spark, texts):
+    from tallyframe.functions.text import decode_field, first_field_is, first_value_is, trim_chars
+
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    for value in ("ID", "a", "I D"):
+        rows = df.select(
+            first_value_is("line", value).alias("fast_s"),
+            (decode_field(first_standard("line")) == F.lit(value)).alias("slow_s"),
+            first_field_is("line", value).alias("fast_v"),
+            (trim_chars(first_verbatim("line")) == F.lit(value)).alias("slow_v"),
+        ).collect()
+        for r in rows:
+            assert r["fast_s"] == r["slow_s"] and r["fast_v"] == r["slow_v"]
