@@ -145,10 +145,6 @@ def parse_report_time(col: Column | str) -> Column:
     return F.try_to_timestamp(_col(col), F.lit(REPORT_TIME_FORMAT))
 
 
-def join_names(names, sep: str) -> str:
-    """Names in code-point order joined by ``sep``; repeats are kept."""
-    return sep.join(sorted(names))
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -56,11 +56,6 @@ def write_text_lines(report: DataFrame, path: str) -> None:
     report.sortWithinPartitions("position").select("line").write.mode("overwrite").text(path)
 
 
-def missing_field_lines(lines: DataFrame, header: Header, names: Sequence[str]) -> int:
-    """How many kept verbatim lines lack one of the named columns."""
-    _, quarantined = verbatim_split(lines, header, names)
-    return quarantined.count()
-
 
 def ingest(lines: DataFrame, header: Header, report_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
     """Load an extract into a report table with provenance and a rejects table.

@@ -27,9 +27,6 @@ from tallyframe.operators.counts import count_by_positional, key_columns
 MANIFEST_SCHEMA = "seq long, names array<string>, path string"
 
 
-def result_key(names: Sequence[str]) -> tuple[str, ...]:
-    return tuple(sorted(names))
-
 
 def key_text(key: Sequence[str]) -> str:
     """How a result is listed: its sorted names joined by one space."""

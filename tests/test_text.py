@@ -6,6 +6,7 @@ import pytest
 from conftest import lines_frame
 
 from tallyframe.sources.extract import (
+    LINE_STATUSES,
     bind_columns,
     csv_scan,
     discover_header,
@@ -98,6 +99,7 @@ def test_short_blank_and_long_lines(spark):
     assert verb[5] == ("2", "y", "z")
     status = {r["line_no"]: (r["status"], r["n_fields"]) for r in line_validation(lines, header).collect()}
     assert status == {1: ("header", 3), 2: ("short", 2), 3: ("blank", 0), 4: ("blank", 0), 5: ("long", 4)}
+    assert {s for s, _ in status.values()} <= set(LINE_STATUSES)
 
 
 def test_duplicate_header_name_later_wins(spark):
