@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,14 @@ from tallyframe.operators.versions import (
     upsert_latest,
     version_years,
 )
-from tallyframe.plans.batch import ingest, pair_report, report_files, verbatim_split, write_text_lines
+from tallyframe.plans.batch import (
+    ingest,
+    pair_report,
+    report_files,
+    verbatim_slim,
+    verbatim_split,
+    write_text_lines,
+)
 from tallyframe.plans.replies import (
     category_reply,
     computed_reply,
@@ -599,11 +607,17 @@ VERBATIM_PAIR_REPORT_SQL = f"{VERBATIM_ROWS_CTE} " + _reply_sql(
 def verbatim_pair_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """The pair report on verbatim fields; lines lacking a counted column set aside."""
     lines, header = extract(spark, tables)
-    counted, quarantined = verbatim_split(lines, header)
     folder = scratch_path(spark, "verbatim-report")
-    quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    report = pair_report(counted, header)
-    write_text_lines(report, f"{folder}/report")
+    # Both parts read one slim parse of the extract; keep it while they are computed.
+    parsed = verbatim_slim(lines, header).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.where("_missing").select("file_name", "line_no", "line").write.mode("overwrite").parquet(
+            f"{folder}/quarantine"
+        )
+        report = pair_report(parsed.where(~F.col("_missing")), header)
+        write_text_lines(report, f"{folder}/report")
+    finally:
+        parsed.unpersist()
     return report
 
 

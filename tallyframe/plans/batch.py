@@ -36,14 +36,32 @@ def verbatim_split(
 
     A kept line lacking one of the named columns (too few fields, blank lines
     included) is quarantined with ``file_name``, ``line_no`` and its raw line,
-    where the counting service would have failed the whole request.
+    where the counting service would have failed the whole request. Both
+    parts come from one slim frame (a flag, the named columns, and the raw
+    line only for quarantined lines); persist it when both parts are used,
+    so the extract is parsed once.
     """
+    slim = verbatim_slim(lines, header, names)
+    return slim.where(~F.col("_missing")).drop("_missing", "line"), slim.where("_missing").select(
+        "file_name", "line_no", "line"
+    )
+
+
+def verbatim_slim(lines: DataFrame, header: Header, names: Sequence[str] = (PLACE, OFFENCE)) -> DataFrame:
+    """The named verbatim columns of each kept line, a ``_missing`` flag, and the raw line where missing."""
     key = check_names(header.names, names)
+    cols = [Header.column(n) for n in key]
     bound = verbatim_rows(lines, header, keep_line=True)
     missing = F.lit(False)
-    for n in key:
-        missing = missing | F.col(f"`{Header.column(n)}`").isNull()
-    return bound.where(~missing).drop("line"), bound.where(missing).select("file_name", "line_no", "line")
+    for c in cols:
+        missing = missing | F.col(f"`{c}`").isNull()
+    return bound.select(
+        "file_name",
+        "line_no",
+        F.when(missing, F.col("line")).alias("line"),
+        *[F.col(f"`{c}`") for c in dict.fromkeys(cols)],
+        missing.alias("_missing"),
+    )
 
 
 def write_text_lines(report: DataFrame, path: str) -> None:
