@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.text import parse_report_time
 from tallyframe.operators.approx import approx_distinct, heavy_hitters
 from tallyframe.operators.categories import check_names
 from tallyframe.operators.cleaning import folded, trim_fields
@@ -386,7 +387,7 @@ def report_version_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
     folder = scratch_path(spark, "current-by-batch")
     current = None
     years: list[int | None] = list(version_years(df))
-    if df.where(F.try_to_timestamp("updated_on", F.lit("MM/dd/yyyy hh:mm:ss a")).isNull()).limit(1).count():
+    if df.where(parse_report_time("updated_on").isNull()).limit(1).count():
         years.append(None)
     for i, year in enumerate(years):
         current = upsert_latest(current, batch_of_year(df, year))
