@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tallyframe.operators.categories import check_names
 from tallyframe.operators.counts import count_by
 from tallyframe.plans.report import report_lines, report_title, write_report
 from tallyframe.plans.store import CountStore
-from tallyframe.sources.extract import Header, csv_scan, line_validation, verbatim_rows
+from tallyframe.sources.extract import SCANNED_STATUSES, Header, validated_rows, verbatim_rows
 
 PLACE = "Location Description"
 OFFENCE = "Primary Type"
@@ -80,14 +81,20 @@ def ingest(lines: DataFrame, header: Header, report_path: str, rejects_path: str
 
     The report table holds the standard reading with ``file_name`` and
     ``line_no``; blank, id-clashing, odd-quoted, short and long lines also go
-    to the rejects table with their status and raw line. Both writes replace
-    earlier contents of their folders. Returns both tables read back.
+    to the rejects table with their status and raw line. Both tables come
+    from one split of each line (kept while both are written). Both writes
+    replace earlier contents of their folders. Returns both tables read back.
     """
-    rows = csv_scan(lines, header, provenance=True)
-    rows.write.mode("overwrite").parquet(report_path)
-    status = line_validation(lines, header, keep_line=True)
-    rejects = status.where(F.col("status").isin(*REJECTED_STATUSES)).select("file_name", "line_no", "status", "line")
-    rejects.write.mode("overwrite").parquet(rejects_path)
+    parsed = validated_rows(lines, header).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.where(F.col("status").isin(*SCANNED_STATUSES)).drop("line", "status").write.mode("overwrite").parquet(
+            report_path
+        )
+        parsed.where(F.col("status").isin(*REJECTED_STATUSES)).select("file_name", "line_no", "status", "line").write.mode(
+            "overwrite"
+        ).parquet(rejects_path)
+    finally:
+        parsed.unpersist()
     spark = lines.sparkSession
     return spark.read.parquet(report_path), spark.read.parquet(rejects_path)
 

@@ -153,10 +153,7 @@ def verbatim_rows(lines: DataFrame, header: Header, keep_line: bool = False) ->
 
 
 def _standard_values(fields: Column, header: Header) -> list[Column]:
-    return [
-        F.coalesce(decode_field(F.get(fields, i)), F.lit("")).alias(c)
-        for c, i in header.positions(standard=True)
-    ]
+    return [col.alias(name) for name, col in _named_values(fields, header)]
 
 
 def csv_scan(lines: DataFrame, header: Header | None = None, provenance: bool = False) -> DataFrame:
@@ -177,6 +174,20 @@ def csv_scan(lines: DataFrame, header: Header | None = None, provenance: bool =
 LINE_STATUSES = ("blank", "header", "id_clash", "odd_quotes", "short", "long", "ok")
 
 
+def _status(header: Header, fields: Column) -> Column:
+    n = len(header.standard_names)
+    t = trim_chars("line")
+    return (
+        F.when(t == F.lit(""), "blank")
+        .when(t == F.lit(header.line), "header")
+        .when(first_value_is("line", header.standard_names[0]), "id_clash")
+        .when((quote_count("line") % 2) == 1, "odd_quotes")
+        .when(F.size(fields) < n, "short")
+        .when(F.size(fields) > n, "long")
+        .otherwise("ok")
+    )
+
+
 def line_validation(lines: DataFrame, header: Header, keep_line: bool = False) -> DataFrame:
     """Classify every raw line: ``(file_name, line_no, status, n_fields)``.
 
@@ -184,30 +195,46 @@ def line_validation(lines: DataFrame, header: Header, keep_line: bool = False) -
     value is the first header name), odd_quotes, short, long (field count of
     the standard reading against the header's), else ok.
     """
-    n = len(header.standard_names)
-    t = trim_chars("line")
     f = F.col("_f")
-    status = (
-        F.when(t == F.lit(""), "blank")
-        .when(t == F.lit(header.line), "header")
-        .when(first_value_is("line", header.standard_names[0]), "id_clash")
-        .when((quote_count("line") % 2) == 1, "odd_quotes")
-        .when(F.size(f) < n, "short")
-        .when(F.size(f) > n, "long")
-        .otherwise("ok")
+    t = trim_chars("line")
+    return lines.select("file_name", "line_no", "line", split_standard("line").alias("_f")).select(
+        "file_name",
+        "line_no",
+        _status(header, f).alias("status"),
+        F.when(t == F.lit(""), F.lit(0)).otherwise(F.size(f)).cast("int").alias("n_fields"),
+        *(["line"] if keep_line else []),
     )
-    return (
-        lines.select("file_name", "line_no", "line", split_standard("line").alias("_f"))
-        .select(
-            "file_name",
-            "line_no",
-            status.alias("status"),
-            F.when(t == F.lit(""), F.lit(0)).otherwise(F.size(f)).cast("int").alias("n_fields"),
-            *(["line"] if keep_line else []),
-        )
+
+
+# Statuses of the lines the standard reading keeps (all others are skipped or dropped).
+SCANNED_STATUSES = ("odd_quotes", "short", "long", "ok")
+
+
+def validated_rows(lines: DataFrame, header: Header) -> DataFrame:
+    """Every line with its ``status``, raw ``line`` and standard values, from one split.
+
+    The rows whose status is in ``SCANNED_STATUSES`` are exactly the rows of
+    ``csv_scan`` (with provenance); the others are blank, header and
+    id-clashing lines, whose value columns are left NULL.
+    """
+    split = lines.select("file_name", "line_no", "line", split_standard("line").alias("_f"))
+    status = _status(header, F.col("_f"))
+    scanned = status.isin(*SCANNED_STATUSES)
+    return split.select(
+        "file_name",
+        "line_no",
+        "line",
+        status.alias("status"),
+        *[F.when(scanned, col).alias(name) for name, col in _named_values(F.col("_f"), header)],
     )
 
 
+def _named_values(fields: Column, header: Header) -> list[tuple[str, Column]]:
+    return [
+        (c, F.coalesce(decode_field(F.get(fields, i)), F.lit(""))) for c, i in header.positions(standard=True)
+    ]
+
+
 def read_mode_disagreements(lines: DataFrame, header: Header) -> DataFrame:
     """Per line and column, where the standard and verbatim readings differ.
 
