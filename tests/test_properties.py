@@ -87,3 +87,26 @@ def test_first_value_checks_equal_the_general_path(spark, texts):
         ).collect()
         for r in rows:
             assert r["fast_s"] == r["slow_s"] and r["fast_v"] == r["slow_v"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.lists(st.text(alphabet="ab c\t", max_size=5), min_size=3, max_size=3),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_both_readings_agree_without_quotes(spark, rows):
+    from conftest import lines_frame
+
+    from tallyframe.sources.extract import csv_scan, discover_header, verbatim_rows
+
+    # Made-up rectangular lines without quotes; each starts with r<i>, so none is blank or ID.
+    body = [",".join(["r" + str(i)] + r[1:]) for i, r in enumerate(rows)]
+    lines = lines_frame(spark, {"f.csv": ["ID,A,B"] + body})
+    header = discover_header(lines)
+    std = csv_scan(lines, header, provenance=True)
+    verb = verbatim_rows(lines, header)
+    assert std.count() == len(body)
+    assert std.exceptAll(verb).count() == 0 and verb.exceptAll(std).count() == 0

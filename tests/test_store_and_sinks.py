@@ -143,3 +143,21 @@ def test_awkward_names_count_and_save(spark):
         ("2015, 3", 1), ("2015, 4", 1)
     ]
     assert read_table(spark, url, "a.b", PROPS).columns == ["a.b_category", "a.b_count"]
+
+
+def test_save_all_reports_each_tables_own_count(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/extract_lines.parquet")
+    header = discover_header(lines)
+    rows = csv_scan(lines, header)
+    store = extract_store(spark, scratch_path(spark, "t-store"), rows, header)
+    asked = [["Primary Type"], ["Arrest"], ["Domestic"], ["Year"], ["Arrest", "Domestic"], ["Location Description", "Primary Type"]]
+    for names in asked:
+        store.counts(names)
+    url = derby()
+    got = {r["categories"]: r["rows_written"] for r in save_all(store, url, PROPS).collect()}
+    assert len(got) == 6
+    for names in asked:
+        key = " ".join(sorted(names))
+        cols = sorted({n.replace(" ", "_") for n in names})
+        assert got[key] == rows.select(*cols).distinct().count()
+        assert read_table(spark, url, table_name(names), PROPS).count() == got[key]
