@@ -88,6 +88,8 @@ def draw_slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: in
     shard, which makes the source counts of a shard multinomial while every
     source's total stays on target. Slot ``s`` of a source with ``n`` blocks
     reads place ``s mod n`` of the source's permutation number ``s div n``.
+    The rows grow by exploding, which size estimates don't see, so joins with
+    the mix must ask for a merge join.
     """
     n = F.ceil(F.col("source_size") / F.lit(block_words))
     quota = targets.where("source_size > 0").select(
@@ -100,11 +102,12 @@ def draw_slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: in
     steps = F.filter(F.array(*[F.lit(p).cast("long") for p in STEPS]), lambda p: F.col("_n") % p != 0)
     step = F.element_at(steps, (F.pmod(F.xxhash64(F.lit(seed), F.col("source_no"), turn), F.size(steps)) + 1).cast("int"))
     shift = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("source_no"), turn), F.col("_n"))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         quota.withColumn("_shards", shards)
         .where("_slots > 0")
         .select("*", part.alias("_part"))
-        .repartition("source_no", "_part")
+        .repartition(tasks, "source_no", "_part")
         .select("*", F.explode(F.sequence(first, F.least(first + F.lit(CHUNK_SLOTS), F.col("_slots")) - 1)).alias("slot"))
         .select(
             F.pmod(F.xxhash64(F.lit(seed + 2), "source_no", "slot"), F.col("_shards")).alias("shard"),
@@ -141,7 +144,7 @@ def taken_words(
     )
     words = F.least(end, (F.col("block") + 1) * block_words) - F.greatest(F.col("start"), F.col("block") * block_words)
     per_doc = (
-        pieces.join(times, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
+        pieces.join(times.hint("merge"), F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
         .groupBy("source", "start", "doc_id", "size")
         .agg(F.sum(words * F.coalesce("_times", F.lit(0))).cast("long").alias("taken"), F.sum((F.col("block") == F.floor(F.col("start") / block_words)).cast("int")).alias("_rows"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int"))))
@@ -182,7 +185,7 @@ def mixed_blocks(docs: DataFrame, block_words: int = 2048, shard_blocks: int = 4
         .groupBy(F.col("source").alias("_s"), F.col("_p.block").alias("_block"))
         .agg(F.array_sort(F.collect_list(F.struct("start", "doc_id", F.col("_p.text").alias("text")))).alias("_pieces"))
     )
-    return slots.join(blocks, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_block"))).select(
+    return slots.hint("merge").join(blocks, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_block"))).select(
         "shard", "source", "slot", "block", F.col("_pieces.doc_id").alias("doc_ids"), F.array_join("_pieces.text", " ").alias("text")
     )
 
