@@ -7,6 +7,7 @@ the batch, so no Python string is made per word. All sums wrap at 2**64.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -25,10 +26,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def byte_values(separators: bytes) -> np.ndarray:
-    """A value for each byte, 0 for separators; A-Z count as a-z."""
+def byte_values(separators: bytes, fold: bool = True) -> np.ndarray:
+    """A value for each byte, 0 for separators; with ``fold``, A-Z count as a-z."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
-    values[65:91] = values[97:123]
+    if fold:
+        values[65:91] = values[97:123]
     values[list(separators)] = 0
     return values
 
@@ -38,9 +40,13 @@ BY_SPACE = byte_values(b" \t\n\x0b\x0c\r")
 BY_PUNCTUATION = byte_values(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
-@lru_cache(maxsize=2)
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse modulo 2**64."""
+    """At least the first ``n`` powers of the base and of its inverse modulo 2**64."""
+    return _powers(max(2 * BLOCK, 1 << (n - 1).bit_length()))
+
+
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     both = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
         out = np.full(n, base, dtype=np.uint64)
@@ -57,10 +63,30 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8) if data else np.empty(0, np.uint8), at
 
 
-def word_hashes(column: pa.Array, values: np.ndarray = BY_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of the batch in order, and the number of words before each row and the end."""
+@dataclass
+class Block:
+    """Part of a batch: whole rows and words from byte ``at`` to ``stop``.
+
+    ``sums`` holds the running sum of the byte values times the powers of the
+    base, so the hash of any bytes follows from two of its entries. ``begin``
+    and ``end`` are the words' borders, counted from ``at``.
+    """
+
+    at: int
+    stop: int
+    sums: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+
+    def hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hash of the bytes from ``begin`` to ``end``, wherever they stand."""
+        _, down = powers(len(self.sums))
+        return mix((self.sums[end] - self.sums[begin]) * down[begin])
+
+
+def blocks(column: pa.Array, values: np.ndarray = BY_SPACE) -> Iterator[Block]:
+    """The batch in blocks of about a megabyte."""
     data, rows = text_bytes(column)
-    hashes, ends = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     at, last = int(rows[0]), int(rows[-1])
     while at < last:
         stop = min(at + BLOCK, last)
@@ -81,13 +107,20 @@ def word_hashes(column: pa.Array, values: np.ndarray = BY_SPACE) -> tuple[np.nda
         cuts = cuts[(cuts > 0) & (cuts < stop - at)]
         first[cuts] = inside[cuts]
         final[cuts - 1] = inside[cuts - 1]
-        up, down = powers(max(BLOCK, 1 << (stop - at - 1).bit_length()))
+        up, _ = powers(stop - at + 1)
         sums = np.zeros(stop - at + 1, np.uint64)
         np.cumsum(v * up[: stop - at], out=sums[1:])
-        begin, end = np.flatnonzero(first), np.flatnonzero(final) + 1
-        hashes.append(mix((sums[end] - sums[begin]) * down[begin]))
-        ends.append(end + at)
+        yield Block(at, stop, sums, np.flatnonzero(first), np.flatnonzero(final) + 1)
         at = stop
+
+
+def word_hashes(column: pa.Array, values: np.ndarray = BY_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of the batch in order, and the number of words before each row and the end."""
+    _, rows = text_bytes(column)
+    hashes, ends = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for block in blocks(column, values):
+        hashes.append(block.hashes(block.begin, block.end))
+        ends.append(block.end + block.at)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(ends), rows, "right")
 
 
