@@ -63,13 +63,17 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, r
     ones, and four standard deviations more often, get a weight.
     """
     weights = np.zeros(SLOTS, np.float32)
-    if not toxic or not unlabelled:
+    if not sum(map(len, toxic)) or not unlabelled:
         return weights, float(np.log(max(prior, 1e-3) / (1 - min(prior, 0.999))))
-    in_toxic = np.bincount(np.concatenate(toxic), minlength=SLOTS)
-    in_rest = np.bincount(np.concatenate(unlabelled), minlength=SLOTS)
+    slots, in_toxic = np.unique(np.concatenate(toxic), return_counts=True)
+    in_rest = np.zeros(len(slots), np.int64)
+    for text in unlabelled:
+        at = np.searchsorted(slots, text)
+        at[at == len(slots)] = 0
+        in_rest[at[slots[at] == text]] += 1
     chance_of = (in_rest + 1) * (len(toxic) / len(unlabelled))
-    kept = np.flatnonzero((in_toxic >= 3 * chance_of) & (in_toxic - chance_of >= 4 * np.sqrt(chance_of + 0.5)))
-    number = np.full(SLOTS, -1)
+    kept = slots[(in_toxic >= 3 * chance_of) & (in_toxic - chance_of >= 4 * np.sqrt(chance_of + 0.5))]
+    number = np.full(SLOTS, -1, np.int32)
     number[kept] = np.arange(len(kept))
 
     def matrix(texts):
