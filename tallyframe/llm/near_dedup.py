@@ -127,7 +127,7 @@ def rare_first(sets: DataFrame, percent: int) -> DataFrame:
     counters tell rare shingles the fewer pairs meet.
     """
     slot = F.pmod(F.col("s"), F.lit(COUNTERS)).cast("int").alias("slot")
-    counted = sets.select(F.explode("shingles").alias("s")).groupBy(slot).count().toPandas()
+    counted = sets.select(F.explode("shingles").alias("s")).groupBy(slot).count().where("count > 1").toPandas()
     counts = np.zeros(COUNTERS, np.uint64)
     counts[counted["slot"].to_numpy(np.int64)] = counted["count"].to_numpy(np.uint64)
     shared = sets.sparkSession.sparkContext.broadcast(counts)
