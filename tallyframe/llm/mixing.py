@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import WHITE_RUN, one_spaced, read_table, stored, word_count
+from tallyframe.llm.tables import one_spaced, read_table, spaces, stored, word_count
 
 #: Primes below 2**22; one that does not divide a source's number of blocks steps through all of them.
 STEPS = (4194301, 4194287, 4194277, 4194271, 4194247, 4194217, 4194199, 4194191)
@@ -57,24 +57,26 @@ def source_targets(
     )
 
 
-def pack(docs: DataFrame, n_docs: int, id_col: str = "doc_id") -> DataFrame:
+def pack(docs: DataFrame, sizes: DataFrame) -> DataFrame:
     """``docs`` with ``start``: the position of the document's first word in its source's stream.
 
-    ``docs`` has ``source`` and ``size``. A source's stream runs through
+    ``docs`` has ``doc_id``, ``source`` and ``size``; ``sizes`` has the same
+    columns of the same rows and no text. A source's stream runs through
     chunks of about 1,024 documents chosen by the hash of the id, so that a
     source with a large share of all documents is summed by many tasks.
     """
-    chunks = max(1, -(-n_docs // CHUNK_DOCS))
-    cut = docs.withColumn("_chunk", F.pmod(F.xxhash64(F.col(id_col)), F.lit(chunks)))
-    chunk = Window.partitionBy("source", "_chunk").orderBy(F.xxhash64(F.col(id_col), F.lit(1)), id_col, "size")
+    chunks = max(1, -(-sizes.count() // CHUNK_DOCS))
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(chunks))
+    chunk = Window.partitionBy("source", "_chunk").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", "size")
     stream = Window.partitionBy("source").orderBy("_chunk")
     ahead = (
-        cut.groupBy("source", "_chunk")
+        sizes.groupBy("source", number.alias("_chunk"))
         .agg(F.sum("size").alias("_n"))
         .select(F.col("source").alias("_s"), F.col("_chunk").alias("_c"), (F.sum("_n").over(stream) - F.col("_n")).alias("_ahead"))
     )
     return (
-        cut.withColumn("_within", F.sum("size").over(chunk.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+        docs.withColumn("_chunk", number)
+        .withColumn("_within", F.sum("size").over(chunk.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .join(ahead, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_chunk") == F.col("_c")))
         .withColumn("start", F.col("_ahead") + F.col("_within"))
         .drop("_chunk", "_within", "_s", "_c", "_ahead")
@@ -137,7 +139,7 @@ def taken_words(
     times = times.select(F.col("source").alias("_s"), F.col("block").alias("_b"), "_times")
     end = F.col("start") + F.col("size")
     pieces = stored(
-        pack(sizes, sizes.count()).select(
+        pack(sizes, sizes).select(
             "*", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.greatest(end, F.col("start") + 1) - 1) / block_words))).alias("block")
         ),
         "block-pieces",
@@ -163,9 +165,13 @@ def mixed_blocks(docs: DataFrame, block_words: int = 2048, shard_blocks: int = 4
     short. ``docs`` has ``doc_id``, ``text`` and ``source``; documents without
     words take no part.
     """
-    docs = docs.select("doc_id", "source", F.regexp_replace(one_spaced(F.col("text")), "^ | $", "").alias("text"))
-    sized = docs.withColumn("size", word_count(F.col("text"))).where("size > 0")
-    slots = draw_slots(stored(source_targets(sized), "source-targets"), block_words, shard_blocks)
+    docs = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "source", F.trim(one_spaced(F.col("text"))).alias("text"))
+    # Words are one space apart here.
+    sized = docs.withColumn("size", (spaces(F.col("text")) + 1).cast("long"))
+    sizes = stored(sized.select("doc_id", "source", "size"), "word-counts")
+    slots = draw_slots(stored(source_targets(sizes), "source-targets"), block_words, shard_blocks)
+    # Never NULL, so that blocks are grouped and joined by the same key.
+    stream = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     end = F.col("start") + F.col("size")
     spans = F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))
 
@@ -180,12 +186,13 @@ def mixed_blocks(docs: DataFrame, block_words: int = 2048, shard_blocks: int = 4
     # The outer transform has one element, the document's words, so that they are split once.
     pieces = F.transform(F.array(F.split("text", " ")), lambda words: F.transform(spans, lambda block: piece(words, block)))
     blocks = (
-        pack(sized, sized.count())
-        .select("doc_id", "source", "start", F.explode(pieces[0]).alias("_p"))
-        .groupBy(F.col("source").alias("_s"), F.col("_p.block").alias("_block"))
+        pack(sized, sizes)
+        .select("doc_id", stream.alias("_stream"), "start", F.explode(pieces[0]).alias("_p"))
+        .select("*", F.col("_p.block").alias("_block"))
+        .groupBy("_stream", "_block")
         .agg(F.array_sort(F.collect_list(F.struct("start", "doc_id", F.col("_p.text").alias("text")))).alias("_pieces"))
     )
-    return slots.hint("merge").join(blocks, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_block"))).select(
+    return slots.hint("merge").join(blocks, (stream == F.col("_stream")) & (F.col("block") == F.col("_block"))).select(
         "shard", "source", "slot", "block", F.col("_pieces.doc_id").alias("doc_ids"), F.array_join("_pieces.text", " ").alias("text")
     )
 

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import scratch_path
 
-#: The ASCII white space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
-WHITE = " \t\n\x0b\x0c\r"
-WHITE_RUN = r"[\x20\x09-\x0D]+"
-WORD = r"[^\x20\x09-\x0D]+"
+#: White space that is not one space already.
+LONG_RUN = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,10 +30,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def one_spaced(text: Column) -> Column:
     """``text`` with each run of white space as one space; NULL counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_RUN, " ")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), LONG_RUN, " ")
+
+
+def spaces(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
 def word_count(text: Column) -> Column:
     """How many words ``text`` has; NULL has none."""
-    marks = F.regexp_replace(F.coalesce(text, F.lit("")), WORD, "x")
-    return F.length(F.regexp_replace(marks, WHITE_RUN, "")).cast("long")
+    words = F.trim(one_spaced(text))
+    return (spaces(words) + (words != "").cast("int")).cast("long")
