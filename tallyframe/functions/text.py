@@ -109,7 +109,7 @@ def first_value_is(line: Column | str, value: str) -> Column:
     if not _plain(value):
         return decode_field(first_standard(c)) == F.lit(value)
     v = re.escape(value)
-    pattern = f'^{_SPACE}*(?:{v}{_SPACE}*(?:,|$)|"{_SPACE}*{v}{_SPACE}*(?:"{_SPACE}*(?:,|$)|$))'
+    pattern = f'^{_SPACE}*(?:{v}{_SPACE}*(?:,|\\z)|"{_SPACE}*{v}{_SPACE}*(?:"{_SPACE}*(?:,|\\z)|\\z))'
     return c.rlike(pattern)
 
 
@@ -124,7 +124,7 @@ def first_field_is(line: Column | str, value: str) -> Column:
     c = _col(line)
     if not _plain(value):
         return trim_chars(first_verbatim(c)) == F.lit(value)
-    start = c.rlike(f"^{_SPACE}*{re.escape(value)}{_SPACE}*(?:,|$)")
+    start = c.rlike(f"^{_SPACE}*{re.escape(value)}{_SPACE}*(?:,|\\z)")
     return F.when(start, (quote_count(c) % 2) == 0).otherwise(F.lit(False))
 
 

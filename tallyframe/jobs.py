@@ -404,7 +404,7 @@ CURRENT_TYPE_COUNTS_SQL = f"{_LATEST_CTE} SELECT primary_type, count(*) AS count
 
 def current_type_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Current reports per primary_type, each report once in its latest version."""
-    return count_by(latest_versions(reports(spark, tables, heavy=True)), ["primary_type"])
+    return count_by(latest_versions(reports(spark, tables, heavy=True), columns=["id", "primary_type"]), ["primary_type"])
 
 
 # -- stores over the report export --------------------------------------------

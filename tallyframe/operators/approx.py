@@ -4,28 +4,18 @@
 DataSketches, ``hll_sketch_agg``), one per column, merged across tasks: a
 single pass and no data shuffle; each task ships one compact sketch per column.
 
-``heavy_hitters`` uses mergeable Misra-Gries summaries (Agarwal et al.,
-"Mergeable Summaries", PODS 2012). Each task keeps at most ``capacity``
-counters over its Arrow batches; a counter underestimates its value's count
-in that task by at most ``n_task / (capacity + 1)``. Summing the per-task
-counters per value therefore underestimates the true count by at most
-``N / (capacity + 1)`` overall. Only ``capacity`` rows per task are
-shuffled, never the full column. Summaries are built with pyarrow compute
-inside ``mapInArrow`` because no built-in aggregate yields candidates.
+``heavy_hitters`` is one aggregate as well, with a frequent-items sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.categories import check_names, quoted
-from tallyframe.session import reliable_checkpoint
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
@@ -37,8 +27,12 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> Da
     """
     cols = list(columns)
     check_names(df.columns, cols)
+
+    def has_empty(c: str):  # the sketch leaves out empty strings
+        return F.coalesce(F.max((quoted(c).cast("string") == "").cast("int")), F.lit(0))
+
     one = df.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(quoted(c), lg_k)).alias(f"_d{i}") for i, c in enumerate(cols)]
+        *[(F.hll_sketch_estimate(F.hll_sketch_agg(quoted(c), lg_k)) + has_empty(c)).alias(f"_d{i}") for i, c in enumerate(cols)]
     )
     return one.select(
         F.stack(
@@ -48,76 +42,19 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> Da
     )
 
 
-def _misra_gries(capacity: int, column: str):
-    """Per task: a Misra-Gries summary of at most ``capacity`` counters, plus the row count."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = pa.array([], type=pa.string())
-        counts = pa.array([], type=pa.int64())
-        rows = 0
-        for batch in batches:
-            rows += batch.num_rows
-            vc = pc.value_counts(batch.column(column))
-            if not len(vc):
-                continue
-            merged = (
-                pa.table(
-                    {
-                        "v": pa.concat_arrays([keys, vc.field("values").cast(pa.string())]),
-                        "n": pa.concat_arrays([counts, vc.field("counts").cast(pa.int64())]),
-                    }
-                )
-                .group_by("v", use_threads=False)
-                .aggregate([("n", "sum")])
-            )
-            v = merged.column("v").combine_chunks()
-            c = merged.column("n_sum").combine_chunks()
-            if len(c) > capacity:
-                # Subtract the (capacity+1)-th largest counter from all; keep those still positive.
-                threshold = int(np.partition(c.to_numpy(), len(c) - capacity - 1)[len(c) - capacity - 1])
-                c = pc.subtract(c, threshold)
-                keep = pc.greater(c, 0)
-                v, c = v.filter(keep), c.filter(keep)
-            keys, counts = v, c
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.concat_arrays([keys, pa.nulls(1, pa.string())]),
-                pa.concat_arrays([counts, pa.array([rows], pa.int64())]),
-                pa.array([False] * len(keys) + [True]),
-            ],
-            names=[column, "n", "is_total"],
-        )
-
-    return summarize
-
-
-def heavy_hitters(
-    df: DataFrame,
-    column: str,
-    support: float = 0.01,
-    error: float = 0.001,
-) -> DataFrame:
-    """Values whose count may reach ``support * N``, with estimated counts.
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Values whose count may reach ``support * N``, with estimated counts; NULL is a value.
 
     Every value with a true count of at least ``support * N`` is returned, and
-    none whose true count is below ``(support - error) * N``. ``est_count`` is
-    the summed lower bound lifted by half the error bound, so it is within
-    ``error * N / 4`` of the true count. NULL is a value.
-
-    The per-task summaries (at most ``2 / error`` rows each, plus one row with
-    the task's row count) are checkpointed, so the column is scanned once.
+    none whose true count is below ``(support - error) * N``. One aggregate
+    with a frequent-items sketch of fixed size and a row count.
     """
     check_names(df.columns, [column])
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    capacity = int(round(2 / error))
-    col = df.select(quoted(column).cast("string").alias(column))
-    summaries = reliable_checkpoint(
-        col.mapInArrow(_misra_gries(capacity, column), f"`{column}` string, n long, is_total boolean")
-    )
-    n_rows = summaries.where("is_total").agg(F.sum("n")).first()[0] or 0
-    bound = n_rows / (capacity + 1)
-    merged = summaries.where(~F.col("is_total")).groupBy(quoted(column)).agg(F.sum("n").alias("lower"))
-    return merged.where(F.col("lower") + F.lit(bound) >= F.lit(support * n_rows)).select(
-        quoted(column), F.round(F.col("lower") + F.lit(bound / 2)).cast("long").alias("est_count")
+    top = F.expr(f"approx_top_k(_v, {math.ceil(2 / support)}, {math.ceil(10 / error)})")
+    found = df.select(quoted(column).cast("string").alias("_v")).agg(top.alias("_top"), F.count(F.lit(1)).alias("_n"))
+    item = found.select("_n", F.explode("_top").alias("_i"))
+    return item.where(F.col("_i.count") >= F.col("_n") * F.lit(support)).select(
+        F.col("_i.item").alias(column), F.col("_i.count").cast("long").alias("est_count")
     )

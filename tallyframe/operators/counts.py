@@ -87,13 +87,15 @@ def labelled_groups(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def labelled_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """``(category, count)``, one row per real group."""
-    return labelled_groups(df, names).select("category", "count")
+    names = check_names(df.columns, names)
+    counts = count_by_positional(df, key_columns(names))
+    return counts.select(positional_label(names).alias("category"), F.col("_n").alias("count"))
 
 
 def label_collisions(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Labels carried by two or more distinct groups: ``(category, groups, total)``."""
     return (
-        labelled_groups(df, names)
+        labelled_counts(df, names)
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("groups"), F.sum("count").alias("total"))
         .where(F.col("groups") >= 2)

@@ -10,12 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import parse_report_time
 from tallyframe.operators.categories import quoted
 
+#: Month, day, year, hour, minutes with seconds, and half of the day.
+REPORT_TIME = r"^\s*(\d\d)/(\d\d)/(\d{4}) (\d\d)(:\d\d:\d\d) ([AP]M)\s*$"
+
+
+def time_order(text: Column) -> Column:
+    """Text that sorts as the times ``MM/DD/YYYY hh:mm:ss AM`` do, in no time zone; other text sorts first."""
+    month, day, year, hour, rest, half = (F.regexp_extract(text, REPORT_TIME, i) for i in range(1, 7))
+    return F.coalesce(F.concat(year, month, day, half, F.when(hour == "12", "00").otherwise(hour), rest), F.lit(""))
+
 
 def latest_versions(
     reports: DataFrame, key: str = "id", version: str = "updated_on", columns: Sequence[str] | None = None
@@ -26,7 +35,7 @@ def latest_versions(
     version are identical, so any of them may be returned.
     """
     cols = list(columns or reports.columns)
-    ts = F.coalesce(F.unix_timestamp(parse_report_time(quoted(version))), F.lit(-(2**62)))
+    ts = time_order(quoted(version))
     row = F.struct(*[quoted(c).alias(c) for c in cols if c != key])
     return (
         reports.groupBy(quoted(key).alias(key))
@@ -63,23 +72,18 @@ def revision_changes(reports: DataFrame, columns: Sequence[str], key: str = "id"
     """Per column: how many report ids hold more than one value across their rows.
 
     ``(category, reports_changed)``; NULL counts as a value, so a field going
-    from NULL to a value is a change. Each row is stacked once per column and
-    reduced to distinct ``(id, column, value)`` triples by partial
-    aggregation before the shuffle, so an id published very often does not
-    concentrate rows in one task. Columns no revision changes give 0.
+    from NULL to a value is a change. One aggregate per id: a column changed
+    if its smallest and largest values differ or only some of its rows are
+    NULL. Columns no revision changes give 0.
     """
     cols = list(columns)
-    stacked = reports.select(
-        quoted(key).alias("_id"),
-        F.stack(F.lit(len(cols)), *[x for c in cols for x in (F.lit(c), quoted(c).cast("string"))]).alias(
-            "category", "value"
-        ),
-    )
-    per_id = (
-        stacked.groupBy("_id", "category", "value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("_id", "category")
-        .agg(F.count(F.lit(1)).alias("values"))
+
+    def changed(c: str) -> Column:
+        some_null = (F.count(quoted(c)) > 0) & (F.count(quoted(c)) < F.count(F.lit(1)))
+        return F.coalesce(F.min(quoted(c)) != F.max(quoted(c)), F.lit(False)) | some_null
+
+    per_id = reports.groupBy(quoted(key).alias("_id")).agg(*[changed(c).alias(f"_c{i}") for i, c in enumerate(cols)])
+    totals = per_id.agg(*[F.count_if(F.col(f"_c{i}")).alias(f"_c{i}") for i in range(len(cols))])
+    return totals.select(
+        F.stack(F.lit(len(cols)), *[x for i, c in enumerate(cols) for x in (F.lit(c), F.col(f"_c{i}"))]).alias("category", "reports_changed")
     )
-    changed = per_id.groupBy("category").agg(F.count(F.when(F.col("values") >= 2, True)).alias("reports_changed"))
-    return changed.select("category", F.col("reports_changed").cast("long"))

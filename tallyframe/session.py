@@ -43,29 +43,19 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Session setting: how many partitions CPU-heavy jobs deal their input into before parsing. Off unless set.
+PARSE_PARTITIONS = "spark.tallyframe.parsePartitions"
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core of the cluster a share of a small, CPU-heavy input.
-
-    A small file of one row group is read as one partition, and per-row work
-    on it (parsing, expanding) would run in a single task. When ``df`` has
-    fewer partitions than the cluster's default parallelism (capped at
-    ``spark.sql.shuffle.partitions``, so a tiny input on a large cluster is
-    not cut into thousands of near-empty tasks) it is hash partitioned on
-    ``keys`` (or round-robin) into that many; a large input already has more
-    splits than that and passes through unchanged.
+    """``df`` dealt into as many partitions as ``spark.tallyframe.parsePartitions`` says, by ``keys`` or in turn.
+
+    Worth setting for a small file of one row group, which is read as one
+    partition and would be parsed by a single task. Without the setting the
+    input keeps its layout, whatever its size.
     """
-    try:
-        spark = df.sparkSession
-        target = min(
-            spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        )
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the layout to the planner.
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions), *keys) if partitions else df
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -268,37 +268,18 @@ def read_mode_disagreements(lines: DataFrame, header: Header) -> DataFrame:
     return kept.select("file_name", "line_no", F.inline(diffs))
 
 
-DISTINCT_HEADER_LIMIT = 10_000
-
-
 def header_consistency(lines: DataFrame) -> DataFrame:
     """Per file: its trimmed header, whether it equals the first file's, repeats and line count.
 
-    Two scans: the header lines (``line_no = 1``, pushed to the scan), then
-    one aggregate over all lines by ``(file_name, candidate)``, where a line's
-    candidate is its trimmed text if that equals some file's header, else
-    NULL. The distinct header texts are collected to test candidates when
-    there are at most ``DISTINCT_HEADER_LIMIT`` of them; beyond that every
-    line's text is a candidate. The aggregate has a few rows per file, and a
-    join on ``(file_name, header)`` picks each file's own header count.
+    The header lines (``line_no = 1``, pushed to the scan) are joined with all
+    other lines on file and trimmed text; what matches repeats the header.
     """
     ref = discover_header(lines).line
-    t = trim_chars("line")
-    heads = lines.where(F.col("line_no") == 1).select("file_name", t.alias("header"))
-    distinct = [r["header"] for r in heads.select("header").distinct().limit(DISTINCT_HEADER_LIMIT + 1).collect()]
-    other = F.col("line_no") != F.lit(1)
-    if len(distinct) <= DISTINCT_HEADER_LIMIT:
-        candidate = F.when(other & t.isin(distinct), t)
-    else:
-        candidate = F.when(other, t)
-    per_text = lines.groupBy("file_name", candidate.alias("cand")).agg(F.count(F.lit(1)).alias("n"))
-    per_file = per_text.groupBy("file_name").agg(F.sum("n").alias("lines"))
-    inner = (
-        per_text.join(heads, (per_text["file_name"] == heads["file_name"]) & (per_text["cand"] == heads["header"]))
-        .select(per_text["file_name"], "n")
-        .groupBy("file_name")
-        .agg(F.sum("n").alias("inner_headers"))
-    )
+    t = trim_chars("line").alias("header")
+    heads = lines.where(F.col("line_no") == 1).select("file_name", t)
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    repeats = lines.where(F.col("line_no") != 1).select("file_name", t).join(heads, ["file_name", "header"], "left_semi")
+    inner = repeats.groupBy("file_name").agg(F.count(F.lit(1)).alias("inner_headers"))
     return (
         heads.join(per_file, "file_name", "left")
         .join(inner, "file_name", "left")
@@ -313,11 +294,7 @@ def header_consistency(lines: DataFrame) -> DataFrame:
 
 
 def read_extract_table(spark, path: str) -> DataFrame:
-    """The line table of an extract, as stored in Parquet, spread over the cores.
-
-    Parsing is the costly step, so a small table read as few partitions is
-    spread by ``(file_name, line_no)`` first (see ``tallyframe.session.spread``).
-    """
+    """The line table of an extract, as stored in Parquet, dealt out for parsing if the session asks for it (see ``tallyframe.session.spread``)."""
     return spread(spark.read.parquet(path).select(*LINE_COLUMNS), "file_name", "line_no")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,12 +10,15 @@ from tallyframe.functions.text import first_standard, first_verbatim, split_stan
 from tallyframe.operators.cleaning import trim_fields
 from tallyframe.operators.versions import batch_of_year, latest_versions, upsert_latest, version_years
 
-# The splitting rule stated directly: a comma separates when an even number of quotes follows it.
-LOOKAHEAD = re.compile(r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-
 lines = st.lists(st.text(alphabet='ab ,"\t', max_size=30), min_size=1, max_size=25)
 
 
+def verbatim_by_definition(line: str) -> list[str]:
+    """Split at commas with an even number of quotes after them."""
+    cuts = [i for i, ch in enumerate(line) if ch == "," and line[i:].count('"') % 2 == 0]
+    return [line[a + 1 : b] for a, b in zip([-1, *cuts], [*cuts, len(line)])]
+
+
 def standard_by_definition(line: str) -> list[str]:
     """Split at commas with an even number of quotes before them."""
     out, cur, quotes = [], [], 0
@@ -44,7 +45,7 @@ def test_splits_follow_their_rules(spark, texts):
         first_standard("line").alias("fs"),
     ).collect()
     for r in got:
-        assert r["v"] == LOOKAHEAD.split(r["line"])
+        assert r["v"] == verbatim_by_definition(r["line"])
         assert r["s"] == standard_by_definition(r["line"])
         assert r["fv"] == r["v"][0] and r["fs"] == r["s"][0]
 
