@@ -38,11 +38,12 @@ from tallyframe.operators.versions import (
     version_years,
 )
 from tallyframe.plans.batch import (
+    MissingFieldError,
+    verbatim_reply,
     ingest,
     pair_report,
     report_files,
     verbatim_slim,
-    verbatim_split,
     write_text_lines,
 )
 from tallyframe.plans.replies import (
@@ -665,19 +666,14 @@ VERBATIM_COUNT_REQUEST_SQL = (
 
 
 def verbatim_count_request_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Reply to a count request on verbatim fields; no rows when a line lacks a column."""
+    """Reply to a count request on verbatim fields; no rows when the request fails because a line lacks a column."""
     lines, header = extract(spark, tables)
-    names = [OFFENCE, PLACE]
     try:
-        key = check_names(header.names, names)
+        return verbatim_reply(lines, header, [OFFENCE, PLACE])
+    except MissingFieldError:
+        return spark.createDataFrame([], "position long, line string")
     except ValueError:
         return single_line(spark, INVALID_CATEGORY)
-    counted, quarantined = verbatim_split(lines, header, key)
-    if quarantined.limit(1).count():
-        # The request fails, as it does in the counting service: no reply rows.
-        return spark.createDataFrame([], "position long, line string")
-    counts = count_by(counted, [Header.column(n) for n in key])
-    return report_lines(counts, key, title=report_title(key), start=1, column_of=Header.column)
 
 
 COMPUTED_LISTING_SQL = "SELECT 'Performed counts for Primary Type, Arrest Year' AS reply"

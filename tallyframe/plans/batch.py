@@ -112,3 +112,21 @@ def report_files(store: CountStore, requests: Sequence[Sequence[str]], folder: s
         n = write_report(store.counts(key), key, f"{folder}/report-{i:04d}", title=title, column_of=store.column_of)
         out.append((title, n))
     return out
+
+
+class MissingFieldError(ValueError):
+    """A verbatim count met lines that lack a requested column."""
+
+
+def verbatim_reply(lines: DataFrame, header: Header, names: Sequence[str]) -> DataFrame:
+    """The reply to a count request on verbatim fields: a title, then one line per group.
+
+    Raises ``MissingFieldError`` when a line lacks one of the columns, and
+    ``ValueError`` for names that the header doesn't have.
+    """
+    key = check_names(header.names, names)
+    counted, lacking = verbatim_split(lines, header, key)
+    if not lacking.isEmpty():
+        raise MissingFieldError(f"lines lack a value for one of {', '.join(key)}")
+    counts = count_by(counted, [Header.column(n) for n in key])
+    return report_lines(counts, key, title=report_title(key), start=1, column_of=Header.column)

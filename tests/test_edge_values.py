@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+
+from conftest import lines_frame
 from tallyframe.functions.text import first_field_is, first_value_is
 from tallyframe.operators.approx import approx_distinct
 from tallyframe.operators.counts import label_collisions, labelled_counts
 from tallyframe.operators.versions import latest_versions, revision_changes
+from tallyframe.plans.batch import MissingFieldError, verbatim_reply
+from tallyframe.sources.extract import discover_header
 
 
 def test_latest_version_ignores_the_session_time_zone(spark):
@@ -43,3 +48,12 @@ def test_line_ends_inside_the_first_field(spark):
     df = spark.createDataFrame([("ID",), ("ID\u0085",), ("ID\u2028",), ("ID,x",)], "line string")
     got = df.select(first_value_is("line", "ID").alias("s"), first_field_is("line", "ID").alias("v")).collect()
     assert [(r.s, r.v) for r in got] == [(True, True), (False, False), (False, False), (True, True)]
+
+
+def test_verbatim_request_fails_when_a_line_lacks_the_column(spark):
+    whole = lines_frame(spark, {"f.csv": ["ID,Kind,Place", "1,a,x", "2,a,x", "3,b,y"]})
+    reply = verbatim_reply(whole, discover_header(whole), ["Place", "Kind"])
+    assert [r.line for r in reply.orderBy("position").collect()] == ["Kind x Place", "a, x: 2", "b, y: 1"]
+    short = lines_frame(spark, {"f.csv": ["ID,Kind,Place", "1,a,x", "2,a"]})
+    with pytest.raises(MissingFieldError):
+        verbatim_reply(short, discover_header(short), ["Place"])
