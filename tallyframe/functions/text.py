@@ -57,27 +57,27 @@ def split_verbatim(line: Column | str) -> Column:
     ).otherwise(raw)
 
 
+# One field of ordinary CSV and the comma before it. A quote opens a field only
+# at its start, after white space; what is never closed runs to the end.
+STANDARD_PATTERN = r',([\x00-\x20]*+"(?:[^"]++|"")*+(?:"[^,]*+)?+|[^,]*+)'
+
+
 def split_standard(line: Column | str) -> Column:
     """Split at commas outside quotes, as ordinary CSV does.
 
-    An opening quote that is never closed takes the rest of the line, which is
-    the same as closing it at the end of the line. Fields keep their quotes;
+    A quote inside an unquoted field is text. An opening quote that is never
+    closed takes the rest of the line. Fields keep their quotes;
     ``decode_field`` removes them.
     """
-    c = _col(line)
-    odd = (quote_count(c) % 2) == 1
-    return _split_even(F.when(odd, F.concat(c, F.lit('"'))).otherwise(c))
-
-
-FIRST_FIELD_PATTERN = r'^((?:"[^"]*+"|[^,"]++)*+),'
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(STANDARD_PATTERN), 1)
 
 
 def first_standard(line: Column | str) -> Column:
     """First field of ``split_standard``, found by scanning only that field."""
-    c = _col(line)
-    odd = (quote_count(c) % 2) == 1
-    text = F.concat(F.when(odd, F.concat(c, F.lit('"'))).otherwise(c), F.lit(","))
-    return F.regexp_extract(text, FIRST_FIELD_PATTERN, 1)
+    return F.regexp_extract(F.concat(F.lit(","), _col(line)), f"^{STANDARD_PATTERN}", 1)
+
+
+FIRST_FIELD_PATTERN = f"^{FIELD_PATTERN}"
 
 
 def first_verbatim(line: Column | str) -> Column:
@@ -131,13 +131,22 @@ def first_field_is(line: Column | str, value: str) -> Column:
 def decode_field(raw: Column) -> Column:
     """Ordinary CSV decoding of one raw field, then trimming.
 
-    White space around a quoted value is ignored, the outer quotes go and a
-    doubled quote inside becomes one. The value is trimmed of U+0000..U+0020.
+    White space around a quoted value is ignored, the outer quotes go (also an
+    opening one that is never closed) and a doubled quote inside becomes one.
+    A field with more text after its closing quote stays as it is. The value
+    is trimmed of U+0000..U+0020.
     """
     t = trim_chars(raw)
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = t.substr(F.lit(2), F.length(t) - F.lit(2))
-    return F.when(quoted, trim_chars(F.replace(inner, F.lit('""'), F.lit('"')))).otherwise(t)
+    body = t.substr(F.lit(2), F.length(t))
+    single = F.replace(body, F.lit('""'), F.lit(""))
+    closing = F.instr(single, '"')
+    value = F.replace(body, F.lit('""'), F.lit('"'))
+    return F.when(
+        t.startswith('"'),
+        F.when(closing == 0, trim_chars(value))
+        .when(closing == F.length(single), trim_chars(value.substr(F.lit(1), F.length(value) - 1)))
+        .otherwise(t),
+    ).otherwise(t)
 
 
 def parse_report_time(col: Column | str) -> Column:

@@ -107,8 +107,11 @@ def _odd_sql(x: str) -> str:
 _FIELD_RE = "'((?:\"[^\"]*\"|[^,\"]+)*),'"
 
 
+_STANDARD_FIELD_RE = "',([\\x00-\\x20]*\"(?:[^\"]|\"\")*(?:\"[^,]*)?|[^,]*)'"
+
+
 def _split_standard_sql(x: str) -> str:
-    return f"regexp_extract_all(CASE WHEN {_odd_sql(x)} THEN {x} || '\"' ELSE {x} END || ',', {_FIELD_RE}, 1)"
+    return f"regexp_extract_all(',' || {x}, {_STANDARD_FIELD_RE}, 1)"
 
 
 def _split_verbatim_sql(x: str) -> str:
@@ -119,9 +122,13 @@ def _split_verbatim_sql(x: str) -> str:
     )
 
 
+_QUOTED_RE = "'^\"((?:[^\"]|\"\")*)\"?$'"
+
+
 def _decode_sql(x: str) -> str:
     t = _trim_sql(x)
-    return f"CASE WHEN {t} LIKE '\"%\"' THEN {_trim_sql(f'replace({t}[2:-2], chr(34) || chr(34), chr(34))')} ELSE {t} END"
+    inner = f"replace(regexp_extract({t}, {_QUOTED_RE}, 1), chr(34) || chr(34), chr(34))"
+    return f"CASE WHEN regexp_matches({t}, {_QUOTED_RE}) THEN {_trim_sql(inner)} ELSE {t} END"
 
 
 def _col(name: str) -> str:

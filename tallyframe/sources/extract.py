@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.categories import UnknownCategoryError
 from tallyframe.session import spread
 from tallyframe.functions.text import (
     decode_field,
@@ -38,6 +39,10 @@ from tallyframe.functions.text import (
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
 
+class ColumnNameClash(ValueError):
+    """Different header names would become the same column."""
+
+
 @dataclass(frozen=True)
 class Header:
     """The header line of an extract: its names in file order."""
@@ -58,13 +63,26 @@ class Header:
         """Column name of a header name: spaces become underscores."""
         return name.replace(" ", "_")
 
+    def field(self, name: str) -> str:
+        """Column of a header name in ``csv_scan(..., by_position=True)``; the later of equal names wins."""
+        names = self.standard_names
+        if name not in names:
+            raise UnknownCategoryError([name], names)
+        return f"f{len(names) - 1 - names[::-1].index(name)}"
+
     def positions(self, standard: bool = False) -> list[tuple[str, int]]:
-        """``(column, position)`` per distinct name; the later of equal names wins."""
-        names = self.standard_names if standard else self.names
-        last: dict[str, int] = {}
-        for i, n in enumerate(names):
-            last[self.column(n)] = i
-        return list(last.items())
+        """``(column, position)`` per distinct name; the later of equal names wins.
+
+        Different names that become one column, such as ``A B`` and ``A_B`` or
+        ``Kind`` and ``kind``, raise ``ColumnNameClash``.
+        """
+        last = {n: i for i, n in enumerate(self.standard_names if standard else self.names)}
+        named: dict[str, str] = {}
+        for n in last:
+            other = named.setdefault(self.column(n).lower(), n)
+            if other != n:
+                raise ColumnNameClash(f"header names {other!r} and {n!r} become one column; read the extract by position")
+        return [(self.column(n), i) for n, i in last.items()]
 
     @property
     def columns(self) -> list[str]:
@@ -152,23 +170,25 @@ def verbatim_rows(lines: DataFrame, header: Header, keep_line: bool = False) ->
     return raw.select("file_name", "line_no", *(["line"] if keep_line else []), *cols)
 
 
-def _standard_values(fields: Column, header: Header) -> list[Column]:
-    return [col.alias(name) for name, col in _named_values(fields, header)]
-
-
-def csv_scan(lines: DataFrame, header: Header | None = None, provenance: bool = False) -> DataFrame:
+def csv_scan(
+    lines: DataFrame, header: Header | None = None, provenance: bool = False, by_position: bool = False
+) -> DataFrame:
     """Standard reading of an extract: one row of trimmed text per data line.
 
     Lines empty after trimming are skipped, and every record whose first value
     equals the first header name is dropped (headers, repeated headers and
     clashing data lines). Surplus fields are dropped, missing ones are ``''``.
-    With ``provenance`` the rows keep ``file_name`` and ``line_no``.
+    With ``provenance`` the rows keep ``file_name`` and ``line_no``. With
+    ``by_position`` the columns are ``f0``, ``f1``, ... (see ``Header.field``),
+    for headers whose names don't make distinct column names.
     """
     h = header or discover_header(lines)
     keep = ["file_name", "line_no"] if provenance else []
     kept = lines.where((trim_chars("line") != F.lit("")) & ~first_value_is("line", h.standard_names[0]))
     split = kept.select(*keep, split_standard("line").alias("_f"))
-    return split.select(*keep, *_standard_values(F.col("_f"), h))
+    if by_position:
+        return split.select(*keep, *[_value(F.col("_f"), i).alias(f"f{i}") for i in range(len(h.standard_names))])
+    return split.select(*keep, *[col.alias(name) for name, col in _named_values(F.col("_f"), h)])
 
 
 LINE_STATUSES = ("blank", "header", "id_clash", "odd_quotes", "short", "long", "ok")
@@ -229,10 +249,12 @@ def validated_rows(lines: DataFrame, header: Header) -> DataFrame:
     )
 
 
+def _value(fields: Column, position: int) -> Column:
+    return F.coalesce(decode_field(F.get(fields, position)), F.lit(""))
+
+
 def _named_values(fields: Column, header: Header) -> list[tuple[str, Column]]:
-    return [
-        (c, F.coalesce(decode_field(F.get(fields, i)), F.lit(""))) for c, i in header.positions(standard=True)
-    ]
+    return [(c, _value(fields, i)) for c, i in header.positions(standard=True)]
 
 
 def read_mode_disagreements(lines: DataFrame, header: Header) -> DataFrame:

@@ -10,7 +10,8 @@ from tallyframe.operators.approx import approx_distinct
 from tallyframe.operators.counts import label_collisions, labelled_counts
 from tallyframe.operators.versions import latest_versions, revision_changes
 from tallyframe.plans.batch import MissingFieldError, verbatim_reply
-from tallyframe.sources.extract import discover_header
+from tallyframe.plans.service import key_groups
+from tallyframe.sources.extract import ColumnNameClash, csv_scan, discover_header
 
 
 def test_latest_version_ignores_the_session_time_zone(spark):
@@ -57,3 +58,27 @@ def test_verbatim_request_fails_when_a_line_lacks_the_column(spark):
     short = lines_frame(spark, {"f.csv": ["ID,Kind,Place", "1,a,x", "2,a"]})
     with pytest.raises(MissingFieldError):
         verbatim_reply(short, discover_header(short), ["Place"])
+
+
+def test_quotes_inside_and_around_fields(spark):
+    """Made-up lines: a stray quote, one never closed, doubled quotes at the end, text after a closing quote."""
+    lines = ["ID,A,B,C", '1,ab"c,Z,w', '2,"b,Z,w', '3, "x ""y""" ,"",""""', '4,"a"b,c,"q""']
+    df = lines_frame(spark, {"f.csv": lines})
+    assert [tuple(r) for r in csv_scan(df).orderBy("ID").collect()] == [
+        ("1", 'ab"c', "Z", "w"),
+        ("2", "b,Z,w", "", ""),
+        ("3", 'x "y"', "", '"'),
+        ("4", '"a"b', "c", 'q"'),
+    ]
+
+
+@pytest.mark.parametrize("clash", ["A B,A_B", "Kind,kind"])
+def test_header_names_that_become_one_column(spark, clash):
+    df = lines_frame(spark, {"f.csv": [f"ID,{clash}", "1,x,y", "2,x,z"]})
+    header = discover_header(df)
+    with pytest.raises(ColumnNameClash):
+        csv_scan(df, header)
+    rows = csv_scan(df, header, by_position=True)
+    keys = [(name,) for name in clash.split(",")]
+    got = {(r.k, r.v1): r.n for r in key_groups(rows, keys, header.field).collect()}
+    assert got == {(0, "x"): 2, (1, "y"): 1, (1, "z"): 1}

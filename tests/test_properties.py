@@ -20,17 +20,24 @@ def verbatim_by_definition(line: str) -> list[str]:
 
 
 def standard_by_definition(line: str) -> list[str]:
-    """Split at commas with an even number of quotes before them."""
-    out, cur, quotes = [], [], 0
-    for ch in line:
-        if ch == "," and quotes % 2 == 0:
-            out.append("".join(cur))
-            cur = []
+    """Read character by character: a quote opens a field only before any text, a doubled quote is text."""
+    out, cur, state, i = [], "", "start", 0
+    while i < len(line):
+        ch = line[i]
+        if state == "quoted" and line[i : i + 2] == '""':
+            cur += '"'
+            i += 1
+        elif state == "quoted" and ch == '"':
+            state = "text"
+        elif state != "quoted" and ch == ",":
+            out.append(cur)
+            cur, state, i = "", "start", i + 1
             continue
-        quotes += ch == '"'
-        cur.append(ch)
-    out.append("".join(cur) + ('"' if quotes % 2 else ""))
-    return out
+        elif state == "start" and ch > " ":
+            state = "quoted" if ch == '"' else "text"
+        cur += ch
+        i += 1
+    return [*out, cur]
 
 
 @settings(max_examples=10, deadline=None)
