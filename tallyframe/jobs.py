@@ -25,11 +25,13 @@ from tallyframe.operators.counts import (
     count_by,
     label_collisions,
     labelled_counts,
+    padded_code_counts,
     pair_counts_long,
     text_columns,
     value_counts_long,
 )
 from tallyframe.operators.ordering import counts_descending, top_k
+from tallyframe.operators.trends import month_end_counts, monthly_trend
 from tallyframe.operators.versions import (
     batch_of_year,
     latest_versions,
@@ -54,7 +56,7 @@ from tallyframe.plans.replies import (
     handle_count_request,
 )
 from tallyframe.plans.report import INVALID_CATEGORY, report_lines, report_title, single_line
-from tallyframe.plans.service import outcome_summary, popular_category_sets, serve_requests
+from tallyframe.plans.service import outcome_summary, popular_category_sets, replay_saves, serve_requests
 from tallyframe.plans.sinks import DERBY_DRIVER, count_table, read_table, save_all, table_name, write_table
 from tallyframe.plans.store import CountStore
 from tallyframe.session import scratch_path, spread
@@ -415,6 +417,50 @@ def current_type_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     return count_by(latest_versions(reports(spark, tables, heavy=True), columns=["id", "primary_type"]), ["primary_type"])
 
 
+_TIME = "'%m/%d/%Y %I:%M:%S %p'"
+MONTHLY_TREND_SQL = (
+    f"{_LATEST_CTE}, typed AS (SELECT {_trim_sql("coalesce(primary_type, '')")} AS primary_type, "
+    f"date_trunc('month', strptime(date, {_TIME})) AS m FROM latest), "
+    "grid AS (SELECT * FROM (SELECT DISTINCT primary_type FROM typed), "
+    "(SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS m FROM typed)), "
+    "full_grid AS (SELECT primary_type, m, count(t.m) AS n FROM grid LEFT JOIN (FROM typed) t USING (primary_type, m) GROUP BY ALL) "
+    "SELECT primary_type, strftime(m, '%Y-%m') AS month, n AS count, n - lag(n) OVER (PARTITION BY primary_type ORDER BY m) AS change, "
+    "CAST(sum(n) OVER (PARTITION BY primary_type, year(m) ORDER BY m) AS BIGINT) AS year_to_date FROM full_grid"
+)
+
+
+def monthly_trend_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Current reports per offence category and month of the incident, with change and running yearly total."""
+    current = latest_versions(reports(spark, tables, heavy=True), columns=["id", "primary_type", "date"])
+    return monthly_trend(trim_fields(current))
+
+
+MONTH_END_COUNTS_SQL = (
+    f"WITH v AS (SELECT DISTINCT id, primary_type, strptime(updated_on, {_TIME}) AS t FROM crime_reports), "
+    "months AS (SELECT unnest(generate_series(date_trunc('month', min(t)), max(t), INTERVAL 1 MONTH)) AS m FROM v), "
+    "by_then AS (SELECT m, id, arg_max_null(primary_type, t) AS primary_type FROM months JOIN v ON t < m + INTERVAL 1 MONTH GROUP BY ALL) "
+    "SELECT strftime(m, '%Y-%m') AS month, primary_type, count(*) AS count FROM by_then GROUP BY ALL"
+)
+
+
+def month_end_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Offence totals as they stood at each month's end, from the versions published by then."""
+    return month_end_counts(reports(spark, tables, heavy=True).select("id", "primary_type", "updated_on"))
+
+
+COUNT_BY_WARD_BEAT_SQL = (
+    "SELECT CASE WHEN regexp_full_match(beat, '[0-9]{1,3}') THEN lpad(beat, 4, '0') ELSE beat END AS beat, ward, count(*) AS count, "
+    "count(DISTINCT coalesce('=' || beat, '')) AS written_forms, "
+    "count(*) FILTER (regexp_full_match(beat, '[0-9]{1,3}')) AS short_rows FROM crime_reports GROUP BY 1, 2"
+)
+
+
+def count_by_ward_beat_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Report rows per beat and ward, beats without their leading zero counted with the others."""
+    return padded_code_counts(reports(spark, tables), "beat", "ward")
+
+
+
 # -- stores over the report export --------------------------------------------
 MATERIALIZED_COUNTS_SQL = "SELECT arrest, year, count(*) AS count FROM crime_reports GROUP BY ALL"
 
@@ -805,6 +851,20 @@ def serve_count_requests_job(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def save_log_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the request log with its saves: one row for every table that a request wrote."""
+    lines, header = extract(spark, tables)
+    tag = uuid.uuid4().hex[:10]
+    return replay_saves(
+        requests_log(spark, tables),
+        csv_scan(lines, header),
+        header.names,
+        Header.column,
+        jdbc_url_of_run=lambda run: f"jdbc:derby:memory:saves_{tag}_{run};create=true",
+        jdbc_properties={"driver": DERBY_DRIVER},
+    )
+
+
 def request_outcome_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per run and outcome, requests and saves."""
     lines, header = extract(spark, tables)

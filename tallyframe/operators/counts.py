@@ -176,3 +176,20 @@ def text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Names of the string columns, in schema order, minus ``exclude``."""
     skip = set(exclude)
     return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name not in skip]
+
+
+def padded_code_counts(df: DataFrame, code: str, other: str, digits: int = 4) -> DataFrame:
+    """Counts by ``code`` and ``other``, reading codes of fewer ``digits`` as if they had their leading zeros.
+
+    Returns both columns, ``count``, ``written_forms`` (distinct stored codes
+    in the group, NULL being one; above 1, missing zeros had split it) and
+    ``short_rows`` (rows whose code lacked zeros). Other codes stay as stored.
+    """
+    stored = df.groupBy(quoted(code).alias("_s"), quoted(other).alias("_o")).agg(F.count(F.lit(1)).alias("_n"))
+    short = F.coalesce(F.col("_s").rlike(f"^[0-9]{{1,{digits - 1}}}\\z"), F.lit(False))
+    read = F.when(short, F.lpad("_s", digits, "0")).otherwise(F.col("_s"))
+    return stored.groupBy(read.alias(code), F.col("_o").alias(other)).agg(
+        F.sum("_n").alias("count"),
+        F.count(F.lit(1)).alias("written_forms"),
+        F.sum(F.when(short, F.col("_n")).otherwise(0)).cast("long").alias("short_rows"),
+    )

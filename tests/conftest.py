@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -56,10 +57,10 @@ def duck(sf001):
 
 
 def norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
+    if v is None or v is pd.NA:
         return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else int(v) if v.is_integer() else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

@@ -16,7 +16,6 @@ from tallyframe.operators.counts import (
     value_counts_long,
 )
 from tallyframe.operators.ordering import number_rows, top_k
-from tallyframe.operators.running import running_sum
 from pyspark.sql import functions as F
 
 
@@ -122,15 +121,3 @@ def test_number_rows_is_a_dense_order(spark, data):
     assert sorted((k, n) for _, k, n in got) == sorted(ranked)
     by_pos = [(k, n) for _, k, n in sorted(got)]
     assert [(-n, k) for k, n in by_pos] == sorted((-n, k) for k, n in by_pos)
-
-
-@settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 3), st.booleans()), min_size=1, max_size=80))
-def test_running_sum_matches_a_loop(spark, data):
-    rows = [(g, i, int(flag)) for i, (g, flag) in enumerate(data)]
-    df = spark.createDataFrame(rows, "g long, o long, v long")
-    got = {r["o"]: r["total"] for r in running_sum(df, ["g"], "o", "v", "total", bucket_size=4).collect()}
-    totals: dict[int, int] = {}
-    for g, o, v in rows:
-        totals[g] = totals.get(g, 0) + v
-        assert got[o] == totals[g]

@@ -52,6 +52,9 @@ CASES = [
     ("popular_category_sets_job", "POPULAR_CATEGORY_SETS_SQL"),
     ("folded_type_counts_job", "FOLDED_TYPE_COUNTS_SQL"),
     ("revision_changes_job", "REVISION_CHANGES_SQL"),
+    ("monthly_trend_job", "MONTHLY_TREND_SQL"),
+    ("month_end_counts_job", "MONTH_END_COUNTS_SQL"),
+    ("count_by_ward_beat_job", "COUNT_BY_WARD_BEAT_SQL"),
 ]
 
 ORDERED = {"counts_descending_job": ("count", "block")}

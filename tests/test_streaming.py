@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from conftest import lines_frame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.counts import count_by
 from tallyframe.plans.service import serve_requests
+from tallyframe.plans.sinks import DERBY_DRIVER, read_table
 from tallyframe.sources.extract import Header, csv_scan, discover_header
 from tallyframe.streaming.pair_counts import start_pair_counts
 from tallyframe.streaming.replies import RequestReplies, read_replies, start_request_replies
@@ -56,7 +58,13 @@ def test_request_replies_survive_a_restart(spark):
         (7, 2, None, "POST", "/spark", ["nope"], "true"),
     ]
     log = spark.createDataFrame(reqs, REQ_SCHEMA)
-    handler = RequestReplies(spark, rows, header.names, Header.column, f"{root}/state", f"{root}/out")
+    tag = uuid.uuid4().hex[:8]
+
+    def url(run):
+        return f"jdbc:derby:memory:live{tag}_{run};create=true"
+
+    props = {"driver": DERBY_DRIVER}
+    handler = RequestReplies(spark, rows, header.names, Header.column, f"{root}/state", f"{root}/out", url, props)
     for lo, hi in ((1, 3), (3, 4), (4, 8)):
         # The row logged twice arrives in two chunks, the second time after a restart.
         chunk = log.where((F.col("request_id") >= lo) & (F.col("request_id") <= hi))
@@ -67,6 +75,9 @@ def test_request_replies_survive_a_restart(spark):
     expected = serve_requests(log, rows, header.names, Header.column)
     assert got.count() == 7
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+    assert {tuple(r) for r in read_table(spark, url(1), "Primary_Type", props).collect()} == {("THEFT", 4), ("BATTERY", 2)}
+    assert read_table(spark, url(1), "Location_Description_Primary_Type", props).count() == 3
+    assert {tuple(r) for r in read_table(spark, url(2), "Primary_Type", props).collect()} == {("THEFT", 4), ("BATTERY", 2)}
 
 
 def test_pair_counts_from_arriving_csv_files(spark, tmp_path):
