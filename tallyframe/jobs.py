@@ -16,7 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import parse_report_time
 from tallyframe.operators.approx import approx_distinct, heavy_hitters
 from tallyframe.operators.categories import check_names
 from tallyframe.operators.cleaning import folded, trim_fields
@@ -32,13 +31,7 @@ from tallyframe.operators.counts import (
 )
 from tallyframe.operators.ordering import counts_descending, top_k
 from tallyframe.operators.trends import month_end_counts, monthly_trend
-from tallyframe.operators.versions import (
-    batch_of_year,
-    latest_versions,
-    revision_changes,
-    upsert_latest,
-    version_years,
-)
+from tallyframe.operators.versions import latest_versions, revision_changes, upsert_by_year
 from tallyframe.plans.batch import (
     MissingFieldError,
     verbatim_reply,
@@ -48,6 +41,7 @@ from tallyframe.plans.batch import (
     verbatim_slim,
     write_text_lines,
 )
+from tallyframe.plans.publish import publish_extracts, published_rows
 from tallyframe.plans.replies import (
     category_reply,
     computed_reply,
@@ -393,24 +387,36 @@ REPORT_VERSION_UPSERT_SQL = LATEST_REPORT_VERSIONS_SQL
 
 def report_version_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
     """Upsert the reports batch by batch (one batch per year of publication)."""
-    df = reports(spark, tables, heavy=True)
-    folder = scratch_path(spark, "current-by-batch")
-    current = None
-    years: list[int | None] = list(version_years(df))
-    if df.where(parse_report_time("updated_on").isNull()).limit(1).count():
-        years.append(None)
-    for i, year in enumerate(years):
-        current = upsert_latest(current, batch_of_year(df, year))
-        path = f"{folder}/after-{i:03d}"
-        current.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return latest_versions(df)
-    return current
+    return upsert_by_year(reports(spark, tables, heavy=True), scratch_path(spark, "current-by-batch"))
+
+
+def _one_line_sql(x: str) -> str:
+    return f"translate({x}::VARCHAR, chr(13) || chr(10), '  ')"
+
+
+PUBLISH_EXTRACTS_SQL = (
+    f"{_LATEST_CTE} SELECT "
+    + ", ".join(
+        f"coalesce({_trim_sql(_one_line_sql(c))}, '') AS {_col(n)}" for c, n in zip(("id", *REPORT_TEXT_COLUMNS), EXTRACT_HEADER)
+    )
+    + " FROM latest"
+)
+
+
+def publish_extracts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The current reports as yearly CSV extract files, read back as the counting service would load them."""
+    folder = scratch_path(spark, "published-extracts")
+    current = latest_versions(reports(spark, tables, heavy=True)).select("id", *REPORT_TEXT_COLUMNS)
+    publish_extracts(current, EXTRACT_HEADER, folder)
+    return published_rows(spark, folder, EXTRACT_HEADER)
 
 
 CURRENT_TYPE_COUNTS_SQL = f"{_LATEST_CTE} SELECT primary_type, count(*) AS count FROM latest GROUP BY ALL"
 
+STREAMING_CURRENT_COUNTS_SQL = (
+    f"{_LATEST_CTE} SELECT location_description, primary_type, count(*) AS count FROM latest GROUP BY ALL"
+)
+
 
 def current_type_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Current reports per primary_type, each report once in its latest version."""

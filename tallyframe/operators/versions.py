@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import parse_report_time
 from tallyframe.operators.categories import quoted
 
 #: Month, day, year, hour, minutes with seconds, and half of the day.
@@ -56,16 +55,29 @@ def upsert_latest(current: DataFrame | None, batch: DataFrame, key: str = "id",
     return latest_versions(merged, key, version, columns=batch.columns)
 
 
-def version_years(reports: DataFrame, version: str = "updated_on") -> list[int]:
-    """Calendar years of the version times, ascending (a handful of values)."""
-    yrs = reports.select(F.year(parse_report_time(quoted(version))).alias("y")).distinct().collect()
-    return sorted(r["y"] for r in yrs if r["y"] is not None)
+def year_of(version: Column) -> Column:
+    """Calendar year of a version time; NULL when it does not parse."""
+    return F.substring(time_order(version), 1, 4).try_cast("int")
 
 
-def batch_of_year(reports: DataFrame, year: int | None, version: str = "updated_on") -> DataFrame:
-    """The rows whose version time falls in ``year`` (None: unparseable times)."""
-    y = F.year(parse_report_time(quoted(version)))
-    return reports.where(y.isNull() if year is None else (y == F.lit(year)))
+def upsert_by_year(reports: DataFrame, folder: str, key: str = "id", version: str = "updated_on") -> DataFrame:
+    """Apply ``reports`` in batches by the year of ``version``, oldest first, and return the final table.
+
+    One pass over ``reports`` writes the batches under the new ``folder``,
+    one partition a year (rows without a readable time come first); each
+    upsert then reads its own batch and writes the table as it stands.
+    """
+    dated = reports.withColumn("_year", year_of(quoted(version)))
+    dated.write.partitionBy("_year").parquet(f"{folder}/batches")
+    spark = reports.sparkSession
+    batches = spark.read.schema(dated.schema).parquet(f"{folder}/batches")
+    current = batches.drop("_year").limit(0)
+    for year in sorted((r["_year"] for r in batches.select("_year").distinct().collect()), key=lambda y: y or 0):
+        path = f"{folder}/after-{year or 'unknown'}"
+        batch = batches.where(F.col("_year").eqNullSafe(F.lit(year))).drop("_year")
+        upsert_latest(current, batch, key, version).write.parquet(path)
+        current = spark.read.parquet(path)
+    return current
 
 
 def revision_changes(reports: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:

@@ -23,6 +23,7 @@ CASES = [
     ("report_lines_job", "REPORT_LINES_SQL"),
     ("latest_report_versions_job", "LATEST_REPORT_VERSIONS_SQL"),
     ("report_version_upsert_job", "REPORT_VERSION_UPSERT_SQL"),
+    ("publish_extracts_job", "PUBLISH_EXTRACTS_SQL"),
     ("current_type_counts_job", "CURRENT_TYPE_COUNTS_SQL"),
     ("materialized_counts_job", "MATERIALIZED_COUNTS_SQL"),
     ("list_computed_job", "LIST_COMPUTED_SQL"),

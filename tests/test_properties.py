@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import first_standard, first_verbatim, split_standard, split_verbatim
 from tallyframe.operators.cleaning import trim_fields
-from tallyframe.operators.versions import batch_of_year, latest_versions, upsert_latest, version_years
+from tallyframe.operators.versions import latest_versions, upsert_latest, year_of
 
 lines = st.lists(st.text(alphabet='ab ,"\t', max_size=30), min_size=1, max_size=25)
 
@@ -59,12 +59,12 @@ def test_splits_follow_their_rules(spark, texts):
 
 def test_upsert_order_does_not_matter(spark, sf001):
     df = spark.read.parquet(f"{sf001}/crime_reports.parquet")
-    years = version_years(df)
+    years = sorted({r[0] for r in df.select(year_of(F.col("updated_on"))).collect()})
     forward = backward = None
     for y in years:
-        forward = upsert_latest(forward, batch_of_year(df, y))
+        forward = upsert_latest(forward, df.where(year_of(F.col("updated_on")) == y))
     for y in reversed(years):
-        backward = upsert_latest(backward, batch_of_year(df, y))
+        backward = upsert_latest(backward, df.where(year_of(F.col("updated_on")) == y))
     latest = latest_versions(df)
     assert forward.exceptAll(latest).count() == 0 and latest.exceptAll(forward).count() == 0
     assert backward.exceptAll(latest).count() == 0

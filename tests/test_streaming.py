@@ -93,3 +93,27 @@ def test_pair_counts_from_arriving_csv_files(spark, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out"))
     expected = count_by(read_csv(spark, str(landing)), ["Location_Description", "Primary_Type"])
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_current_counts_follow_revisions_in_any_order(spark):
+    from tallyframe.streaming.current_counts import read_current_counts, start_current_counts
+
+    root = tempfile.mkdtemp(prefix="stream-current-")
+    schema = "id long, updated_on string, place string, kind string"
+    batches = [
+        [(1, "03/02/2015 01:00:00 PM", "STREET", "THEFT"), (2, "03/01/2015 01:00:00 AM", None, "THEFT"), (3, "03/01/2015 01:00:00 AM", "PARK", "ARSON")],
+        # An older version, a repeated row, and a revision that empties its group.
+        [(1, "03/02/2015 11:00:00 AM", "ALLEY", "THEFT"), (2, "03/01/2015 01:00:00 AM", None, "THEFT"), (3, "01/01/2016 01:00:00 AM", "STREET", "THEFT")],
+        # Two versions at once, and one that stays in its group.
+        [(4, "03/02/2015 01:00:00 AM", "A", "B"), (4, "03/03/2015 01:00:00 AM", None, "THEFT"), (1, "03/05/2015 01:00:00 PM", "STREET", "THEFT")],
+    ]
+    expected = [
+        {("STREET", "THEFT", 1), (None, "THEFT", 1), ("PARK", "ARSON", 1)},
+        {("STREET", "THEFT", 2), (None, "THEFT", 1)},
+        {("STREET", "THEFT", 2), (None, "THEFT", 2)},
+    ]
+    for rows, now in zip(batches, expected):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{root}/in")
+        start_current_counts(stream, ["place", "kind"], f"{root}/out", f"{root}/ckpt").awaitTermination()
+        assert {tuple(r) for r in read_current_counts(spark, f"{root}/out").collect()} == now
