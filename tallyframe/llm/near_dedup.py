@@ -1,7 +1,7 @@
 """Near-duplicate documents: SuperMinHash signatures, banding, verification on full sets, union-find.
 
 A document's set holds its distinct shingles of five words. Two documents are
-linked when their sets have a Jaccard similarity of 0.85 or more. Signatures
+linked when their sets have a Jaccard similarity of a given percentage or more. Signatures
 only propose pairs; every link is confirmed on the full sets.
 
 Groups of thousands of similar texts are never expanded into all pairs. Every
@@ -14,7 +14,7 @@ meets nobody.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,10 @@ from tallyframe.llm.tables import read_table, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-#: 30 bands of 6 slots miss a pair at 0.85 with a chance below one in a million. The number of slots is prime.
-BANDS, BAND_ROWS, SLOTS = 30, 6, 181
+#: From this similarity on, a corpus keeps only one document of a group.
+DROP_PERCENT = 80
+#: Slots of a signature, a prime, and the largest chance that its bands miss a pair that is just similar enough.
+SLOTS, MISSED = 181, 1e-6
 #: Counters that estimate how frequent shingles are; they only decide an order.
 COUNTERS = 1 << 20
 
@@ -59,11 +61,22 @@ def super_minhash(sets: list[np.ndarray]) -> np.ndarray:
     return kept
 
 
-def band_keys(signatures: np.ndarray) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """How many bands of how many slots: the longest bands that miss a pair at ``percent`` with a chance below ``MISSED``.
+
+    That is 30 bands of 6 slots at 85 percent and 36 bands of 5 at 80.
+    """
+    able = (n for n in range(SLOTS, 1, -1) if (1 - (percent / 100) ** n) ** (SLOTS // n) < MISSED)
+    rows = next(able, 1)
+    return SLOTS // rows, rows
+
+
+def band_keys(signatures: np.ndarray, percent: int) -> np.ndarray:
     """One 64-bit key for each band of each signature."""
-    bands = signatures[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS)
-    key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
-    for row in range(BAND_ROWS):
+    n, rows = banding(percent)
+    bands = signatures[:, : n * rows].reshape(-1, n, rows)
+    key = np.broadcast_to(np.arange(1, n + 1, dtype=np.uint64), bands.shape[:2]).copy()
+    for row in range(rows):
         key = mix(key * np.uint64(BASE) + bands[:, :, row])
     return key
 
@@ -78,21 +91,25 @@ def lists(values: np.ndarray, lengths: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def sign(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id``, the size of its set, a digest of the set and its band keys."""
-    for record in batches(records, "text", 2 << 20):
-        sets = shingle_sets(record["text"])
-        full = [s for s in sets if len(s)]
-        keys = band_keys(super_minhash(full)).reshape(-1)
-        yield pa.RecordBatch.from_arrays(
-            [
-                record["doc_id"],
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                lists(keys, [BANDS if len(s) else 0 for s in sets]),
-            ],
-            names=["doc_id", "n_shingles", "set_key", "bands"],
-        )
+def sign(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Reads ``doc_id``, the size of its set, a digest of the set and its band keys."""
+
+    def read(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for record in batches(records, "text", 2 << 20):
+            sets = shingle_sets(record["text"])
+            full = [s for s in sets if len(s)]
+            keys = band_keys(super_minhash(full), percent)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    record["doc_id"],
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                    lists(keys.reshape(-1), [keys.shape[1] if len(s) else 0 for s in sets]),
+                ],
+                names=["doc_id", "n_shingles", "set_key", "bands"],
+            )
+
+    return read
 
 
 def full_sets(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +219,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     returned, rows without an id belong to the group of their text.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = stored(docs.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(sign(percent), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     # Equal sets are one class, named by its smallest id; only classes are compared.
     classes = stored(
         signed.where("set_key is not null").groupBy(F.col("set_key").alias("_key")).agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")),
@@ -235,9 +252,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return signed.where("set_key is not null").join(named, F.col("set_key") == F.col("_key")).select("doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = DROP_PERCENT) -> DataFrame:
     """``docs`` with all its columns, one document of each group of near copies: the one with the smallest ``doc_id``."""
-    gone = near_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    gone = near_groups(docs, percent=percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
 
