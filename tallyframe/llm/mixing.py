@@ -12,16 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import one_spaced, read_table, spaces, stored, word_count
+from tallyframe.llm.tables import one_spaced, read_table, spaces, stored
 
 #: Primes below 2**22; one that does not divide a source's number of blocks steps through all of them.
 STEPS = (4194301, 4194287, 4194277, 4194271, 4194247, 4194217, 4194199, 4194191)
 #: Documents per chunk of a source's stream, and slots made by one task at a time.
 CHUNK_DOCS = 1024
 CHUNK_SLOTS = 8192
+#: Words of a block and blocks of an output shard.
+BLOCK_WORDS = 2048
+SHARD_BLOCKS = 4096
 
 
 def source_targets(
@@ -121,57 +124,15 @@ def draw_slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: in
     )
 
 
-def taken_words(
-    docs: DataFrame, block_words: int = 256, shard_blocks: int = 4096, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
-) -> DataFrame:
-    """How many words the mix takes from each document, repeats counted.
-
-    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
-    (the source's) and ``taken``, one row per input row. Documents without
-    words are returned with ``taken`` 0. Because a source's blocks are taken
-    in whole rounds, no document gives more than twice its words.
-    """
-    sizes = stored(
-        docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "word-counts"
-    )
-    targets = stored(source_targets(sizes), "source-targets")
-    times = draw_slots(targets, block_words, shard_blocks).groupBy("source", "block").agg(F.count(F.lit(1)).alias("_times"))
-    times = times.select(F.col("source").alias("_s"), F.col("block").alias("_b"), "_times")
-    end = F.col("start") + F.col("size")
-    pieces = stored(
-        pack(sizes, sizes).select(
-            "*", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.greatest(end, F.col("start") + 1) - 1) / block_words))).alias("block")
-        ),
-        "block-pieces",
-    )
-    words = F.least(end, (F.col("block") + 1) * block_words) - F.greatest(F.col("start"), F.col("block") * block_words)
-    per_doc = (
-        pieces.join(times.hint("merge"), F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
-        .groupBy("source", "start", "doc_id", "size")
-        .agg(F.sum(words * F.coalesce("_times", F.lit(0))).cast("long").alias("taken"), F.sum((F.col("block") == F.floor(F.col("start") / block_words)).cast("int")).alias("_rows"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int"))))
-    )
-    about = targets.select(F.col("source").alias("_s"), "source_size", "target")
-    return per_doc.join(about, F.col("source").eqNullSafe(F.col("_s"))).select(
-        "doc_id", "source", F.col("size").cast("long").alias("size"), "source_size", "target", "taken"
-    )
-
-
-def mixed_blocks(docs: DataFrame, block_words: int = 2048, shard_blocks: int = 4096) -> DataFrame:
-    """The mix itself, one row per slot: ``shard``, ``source``, ``slot``, ``block``, ``doc_ids``, ``text``.
-
-    ``text`` is the block's words joined by one space; ``doc_ids`` lists the
-    documents it was cut from, in order. The last block of a source may be
-    short. ``docs`` has ``doc_id``, ``text`` and ``source``; documents without
-    words take no part.
-    """
-    docs = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "source", F.trim(one_spaced(F.col("text"))).alias("text"))
+def build_mix(docs: DataFrame, block_words: int, shard_blocks: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mix as :func:`mixed_blocks` returns it, the ``size`` of every input row in words, and the sources' targets."""
     # Words are one space apart here.
-    sized = docs.withColumn("size", (spaces(F.col("text")) + 1).cast("long"))
+    texts = docs.select("doc_id", "source", F.trim(one_spaced(F.col("text"))).alias("text"))
+    sized = texts.withColumn("size", F.when(F.col("text") != "", spaces(F.col("text")) + 1).otherwise(0).cast("long"))
     sizes = stored(sized.select("doc_id", "source", "size"), "word-counts")
-    slots = draw_slots(stored(source_targets(sizes), "source-targets"), block_words, shard_blocks)
-    # Never NULL, so that blocks are grouped and joined by the same key.
-    stream = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    targets = stored(source_targets(sizes), "source-targets")
+    slots = draw_slots(targets, block_words, shard_blocks)
+    stream = stream_key(F.col("source"))
     end = F.col("start") + F.col("size")
     spans = F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))
 
@@ -180,20 +141,82 @@ def mixed_blocks(docs: DataFrame, block_words: int = 2048, shard_blocks: int = 4
         length = F.least(end, (block + 1) * block_words) - first
         return F.struct(
             block.alias("block"),
+            length.alias("words"),
             F.array_join(F.slice(words, (first - F.col("start") + 1).cast("int"), length.cast("int")), " ").alias("text"),
         )
 
     # The outer transform has one element, the document's words, so that they are split once.
     pieces = F.transform(F.array(F.split("text", " ")), lambda words: F.transform(spans, lambda block: piece(words, block)))
     blocks = (
-        pack(sized, sizes)
+        pack(sized.where(F.col("text") != ""), sizes)
         .select("doc_id", stream.alias("_stream"), "start", F.explode(pieces[0]).alias("_p"))
         .select("*", F.col("_p.block").alias("_block"))
         .groupBy("_stream", "_block")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "doc_id", F.col("_p.text").alias("text")))).alias("_pieces"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "doc_id", F.col("_p.words").alias("words"), F.col("_p.text").alias("text")))).alias("_pieces"))
     )
-    return slots.hint("merge").join(blocks, (stream == F.col("_stream")) & (F.col("block") == F.col("_block"))).select(
-        "shard", "source", "slot", "block", F.col("_pieces.doc_id").alias("doc_ids"), F.array_join("_pieces.text", " ").alias("text")
+    mix = slots.hint("merge").join(blocks, (stream == F.col("_stream")) & (F.col("block") == F.col("_block"))).select(
+        "shard",
+        "source",
+        "slot",
+        "block",
+        F.col("_pieces.doc_id").alias("doc_ids"),
+        F.col("_pieces.start").alias("doc_starts"),
+        F.col("_pieces.words").alias("doc_words"),
+        F.array_join("_pieces.text", " ").alias("text"),
+    )
+    return mix, sizes, targets
+
+
+def stream_key(source: Column) -> Column:
+    """``source`` as a key that is never NULL, so that rows are grouped and joined by the same one."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
+    """The mix itself, one row per slot: ``shard``, ``source``, ``slot``, ``block``, ``doc_ids``, ``doc_starts``, ``doc_words``, ``text``.
+
+    ``text`` is the block's words joined by one space; ``doc_ids`` lists the
+    documents it was cut from, in order, ``doc_starts`` where each of them
+    starts in its source's stream and ``doc_words`` how many of its words the
+    block holds. The last block of a source may be short. ``docs`` has
+    ``doc_id``, ``text`` and ``source``; documents without words are in no
+    block.
+    """
+    return build_mix(docs, block_words, shard_blocks)[0]
+
+
+def taken_words(
+    docs: DataFrame,
+    block_words: int = BLOCK_WORDS,
+    shard_blocks: int = SHARD_BLOCKS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """Builds the mix of :func:`mixed_blocks` and counts the words it took from each document, repeats included.
+
+    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
+    (the source's) and ``taken``, one row per input row. Documents without
+    words are returned with ``taken`` 0. Because a source's blocks are taken
+    in whole rounds, no document gives more than twice its words. Rows are
+    told apart by where they start in their source's stream, since ids may
+    repeat or be missing.
+    """
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    mix, sizes, targets = build_mix(docs, block_words, shard_blocks)
+    taken = (
+        stored(mix, "source-mix")
+        .select(stream_key(F.col("source")).alias("_k"), F.explode(F.arrays_zip("doc_starts", "doc_words")).alias("_d"))
+        .groupBy("_k", F.col("_d.doc_starts").alias("_at"))
+        .agg(F.sum("_d.doc_words").alias("_taken"))
+    )
+    about = targets.select(F.col("source").alias("_s"), "source_size", "target")
+    full = F.col("size") > 0  # a row without words starts where the next one does
+    return (
+        pack(sizes, sizes)
+        .join(taken, full & (stream_key(F.col("source")) == F.col("_k")) & (F.col("start") == F.col("_at")), "left")
+        .join(about, F.col("source").eqNullSafe(F.col("_s")))
+        .select("doc_id", "source", "size", "source_size", "target", F.coalesce("_taken", F.lit(0)).cast("long").alias("taken"))
     )
 
 

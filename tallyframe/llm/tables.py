@@ -35,9 +35,3 @@ def one_spaced(text: Column) -> Column:
 
 def spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-
-
-def word_count(text: Column) -> Column:
-    """How many words ``text`` has; NULL has none."""
-    words = F.trim(one_spaced(text))
-    return (spaces(words) + (words != "").cast("int")).cast("long")

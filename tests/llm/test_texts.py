@@ -73,6 +73,18 @@ def test_mixed_blocks_hold_the_words_of_their_documents(spark):
     assert len({r.shard for r in got}) > 1
 
 
+def test_taken_words_are_those_of_the_mix(spark):
+    """Sources without any words take part in the targets of both."""
+    rows = [(i, " ".join(f"d{i}w{k}" for k in range(i * 37 % 900)), f"s{i % 3}") for i in range(90)] + [(100, "", "a"), (101, None, "s11")]
+    found = {}
+    for r in mixing.mixed_blocks(documents(spark, rows)).collect():
+        assert sum(r.doc_words) == len(r.text.split(" "))
+        for word in r.text.split(" "):
+            i = int(word[1:].split("w")[0])
+            found[i] = found.get(i, 0) + 1
+    assert {r.doc_id: r.taken for r in mixing.taken_words(documents(spark, rows)).collect()} == {i: found.get(i, 0) for i, _, _ in rows}
+
+
 def test_tokens_of_sections(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
