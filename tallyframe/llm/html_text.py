@@ -132,6 +132,20 @@ def parsed(html: str | None) -> Page:
     return page
 
 
+def beside(page: Page) -> np.ndarray:
+    """How surely the words of its id and classes put each element beside the main text, from 0 to 1.
+
+    The less of the page's text is below the element, the surer. What holds half
+    of it or more is a wrapper that only tells what else it has, as ``has-sidebar`` does.
+    Text in navigation, headers, footers and the like does not count.
+    """
+    below = np.array([x.own for x in page.elements], float)
+    for i in range(len(below) - 1, 0, -1):
+        if page.elements[i].tag not in OTHER_TAGS:
+            below[page.elements[i].parent] += below[i]
+    return np.array([bool(x.words & BAD_WORDS) for x in page.elements]) * np.maximum(0, 1 - 2 * below / max(1, below[0]))
+
+
 def described(page: Page, plain: bool = False) -> np.ndarray:
     """One row of features per element. ``plain`` reads telling tags and paragraphs as ``div``."""
     e = page.elements
@@ -158,14 +172,14 @@ def described(page: Page, plain: bool = False) -> np.ndarray:
             blocks[up] += blocks[i] + (e[i].tag not in INLINE and e[i].own > 0)
             if before[i] >= 0 and (before[up] < 0 or before[i] < before[up]):
                 before[up] = before[i]
-    rows = np.zeros((n, 16))
+    rows, aside = np.zeros((n, 16)), beside(page)
     for i, x in enumerate(e):
         group = GROUP_OF.get(x.tag, len(GROUPS))
         if plain and x.tag in ARTICLE_TAGS | OTHER_TAGS | {"p"}:
             group = GROUP_OF["div"]
         up = max(0, x.parent)
         above = rows[up, 13:16] if i else (0, 0, 0)
-        good, bad = len(x.words & GOOD_WORDS), len(x.words & BAD_WORDS)
+        good, bad = len(x.words & GOOD_WORDS), len(x.words & BAD_WORDS) if aside[i] else 0
         telling = 0 if plain else (x.tag in ARTICLE_TAGS) - (x.tag in OTHER_TAGS)
         rows[i] = (
             group,
@@ -181,7 +195,7 @@ def described(page: Page, plain: bool = False) -> np.ndarray:
             max(0, before[i]) / (seen + 1),
             text[i] / (text[up] + 1),
             good - bad,
-            max(above[0], bad),
+            max(above[0], aside[i]),
             max(above[1], good),
             above[2] if above[2] < 0 else (telling or above[2]),
         )
@@ -194,10 +208,11 @@ LAYOUT = [0, 1, 2, 3, 10]
 
 def marked(page: Page) -> np.ndarray | None:
     """Which elements a page itself marks as its article, or None if it marks none."""
+    aside = beside(page)
     state = np.zeros(len(page.elements), np.int64)  # 1 inside the article, -1 inside what isn't part of it
     for i, x in enumerate(page.elements[1:], 1):
         up = state[x.parent]
-        if up < 0 or x.tag in OTHER_TAGS or x.words & BAD_WORDS:
+        if up < 0 or x.tag in OTHER_TAGS or aside[i]:
             state[i] = -1
         else:
             state[i] = 1 if up > 0 or x.tag in ARTICLE_TAGS or {"article", "body"} <= x.words else 0
@@ -205,12 +220,15 @@ def marked(page: Page) -> np.ndarray | None:
 
 
 def named(x: np.ndarray) -> np.ndarray:
-    """Log-odds from the words of ids and classes on an element and around it, known without examples."""
-    return np.where(x[:, 13] > 0, -6.0, np.where(x[:, 14] > 0, 1.0, 0.0))
+    """Log-odds from the words of ids and classes on an element and around it, known without examples.
+
+    They stay within the range of the trees, which can overrule them.
+    """
+    return np.where(x[:, 13] > 0, -3.5 * x[:, 13], np.where(x[:, 14] > 0, 1.0, 0.0))
 
 
 def judged(trees: BoostedTrees, x: np.ndarray) -> np.ndarray:
-    """The log-odds of each element to be main text; the naming words outweigh the trees."""
+    """The log-odds of each element to be main text, from the trees and the naming words."""
     return np.clip(trees.margin(x), -4, 4) + named(x)
 
 
@@ -244,7 +262,9 @@ def examples(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Features, label and weight of the elements of pages that mark their article, each page in both readings.
 
     In the plain reading the layout is shuffled among the elements, so that
-    the trees also learn to tell text by what it is like.
+    the trees also learn to tell text by what it is like. Every element is also
+    shown as it would be below a comment section or the like, where text that
+    reads like an article is none.
     """
     for record in batches(records, "html", 4 << 20):
         rng = np.random.default_rng(7)
@@ -257,9 +277,12 @@ def examples(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows = described(page, plain)
                     if plain:
                         rows[:, LAYOUT] = rows[rng.permutation(len(rows))][:, LAYOUT]
-                    x.append(rows)
-                    y.append(labels)
-                    w.append(np.array([element.own > 0 for element in page.elements], float))
+                    below = rows.copy()
+                    below[:, 12] -= rng.integers(0, 2, len(rows))
+                    below[:, 13] = np.maximum(below[:, 13], rng.uniform(0.2, 1, len(rows)))
+                    x += [rows, below]
+                    y += [labels, np.zeros(len(rows))]
+                    w += [np.array([element.own > 0 for element in page.elements], float)] * 2
         rows = np.column_stack([np.concatenate(x), np.concatenate(y), np.concatenate(w)])
         ends = pa.array(np.arange(0, rows.size + 1, 18), pa.int32())
         yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(rows.reshape(-1)))], names=["row"])

@@ -121,6 +121,18 @@ def test_page_text(spark):
     assert html_text.extracted(pages.limit(0)).count() == 0
 
 
+def test_article_inside_a_wrapper_that_names_other_parts(spark):
+    """Made-up pages: the classes of a wrapper or of the article itself name a sidebar or comments."""
+    wrapped = PAGE.replace("<article>", '<div class="layout has-sidebar"><article>').replace("</article>", '</article><div class="sidebar">More.</div></div>')
+    named = PAGE.replace("<article>", '<article class="post has-comments">')
+    long = "<p>Third, with a few more words, so that most of the text is here.</p></article>"
+    rows = [(i, "u", PAGE) for i in range(30)] + [(100, "u", wrapped.replace("</article>", long)), (101, "u", named.replace("</article>", long))]
+    got = {r.page_id: r.text for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    article = "A title\nFirst & foremost. Still first.\nSecond."
+    assert got[0] == article
+    assert got[100] == got[101] == article + "\nThird, with a few more words, so that most of the text is here."
+
+
 def test_nothing_is_kept_inside_what_goes():
     page = html_text.parsed("<div><p>long text of the outer part</p><section><p>aa</p><p>bb</p></section></div>")
     tags = [e.tag for e in page.elements]
