@@ -37,6 +37,7 @@ class CharacterClass:
 
 
 UPPER_HEX = CharacterClass("0123456789ABCDEF", 24, 3.0)
+LOWER_HEX = CharacterClass("0123456789abcdef", 24, 3.0)
 BASE64 = CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 24, 4.0)
 
 #: Candidates that look random but are not secret: UUIDs, alphabets written out, paths of words, documented sample keys.
@@ -108,7 +109,7 @@ def find_secrets(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    classes: tuple[CharacterClass, ...] = (BASE64, UPPER_HEX),
+    classes: tuple[CharacterClass, ...] = (BASE64, UPPER_HEX, LOWER_HEX),
     allowed: tuple[str, ...] = ALLOWED,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``base`` and ``spans``, arrays of ``(start, kind, end)`` in text order.
