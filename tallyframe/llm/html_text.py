@@ -232,6 +232,20 @@ def judged(trees: BoostedTrees, x: np.ndarray) -> np.ndarray:
     return np.clip(trees.margin(x), -4, 4) + named(x)
 
 
+def untaught(pages: list[Page], x: np.ndarray) -> np.ndarray:
+    """The log-odds without any examples: from telling tags, naming words and how much of a block's text is links.
+
+    Links and headings are judged by what they stand in, so that a linked word stays in its sentence.
+    """
+    links, at = x[:, 5].copy(), 0
+    for page in pages:
+        for i, element in enumerate(page.elements[1:], 1):
+            if element.tag in INLINE or GROUP_OF.get(element.tag) == GROUP_OF["h1"]:
+                links[at + i] = links[at + element.parent]
+        at += len(page.elements)
+    return 2 + 4 * x[:, 15] - 4 * links + named(x)
+
+
 def chosen(page: Page, margin: np.ndarray) -> np.ndarray:
     """The elements to keep: the best total log-odds, weighed by text, with nothing kept inside what goes.
 
@@ -288,13 +302,13 @@ def examples(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(rows.reshape(-1)))], names=["row"])
 
 
-def learn(pages: DataFrame) -> BoostedTrees:
-    """The classifier, from at most ``MOST_PAGES`` pages, the same in every run. Without examples all text counts as main text."""
+def learn(pages: DataFrame) -> BoostedTrees | None:
+    """The classifier, from at most ``MOST_PAGES`` pages, the same in every run; None if no page marks its article."""
     sample = pages.select("page_id", "html").where("html is not null").orderBy(F.xxhash64("page_id", F.lit(17)), "page_id").limit(MOST_PAGES)
     rows = stored(sample.select("html").mapInArrow(examples, "row array<double>"), "page-elements").toArrow()["row"].combine_chunks()
     rows = rows.flatten().to_numpy().reshape(-1, 18)
     rows = rows[rows[:, 17] > 0]
-    return BoostedTrees().fit(rows[:, :16], rows[:, 16], rows[:, 17], named(rows)) if len(rows) else BoostedTrees(base=1.0)
+    return BoostedTrees().fit(rows[:, :16], rows[:, 16], rows[:, 17], named(rows)) if len(rows) else None
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -306,7 +320,7 @@ def extracted(pages: DataFrame) -> DataFrame:
         for record in batches(records, "html", 4 << 20):
             found = [parsed(html) for html in record["html"].to_pylist()]
             x = np.concatenate([described(p) for p in found])
-            margin = judged(trees, x)
+            margin = judged(trees, x) if trees else untaught(found, x)
             cuts = np.cumsum([len(p.elements) for p in found])[:-1]
             texts = [main_text(p, chosen(p, m)) for p, m in zip(found, np.split(margin, cuts))]
             yield pa.RecordBatch.from_arrays([record["page_id"], record["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])

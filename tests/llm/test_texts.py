@@ -133,6 +133,14 @@ def test_article_inside_a_wrapper_that_names_other_parts(spark):
     assert got[100] == got[101] == article + "\nThird, with a few more words, so that most of the text is here."
 
 
+def test_pages_of_a_site_that_marks_no_article(spark):
+    """Made-up pages built of div elements, with a list of links that no class names."""
+    page = """<header>The site</header><nav><a href="/">Home</a></nav><div class="x1"><a href="/a">One page</a> <a href="/b">Another page</a></div>
+    <div class="x2"><h2><a href="/c">A title</a></h2><p>Some text with <a href="/d">a link</a> in it, and more text.</p></div><footer>2020</footer>"""
+    pages = spark.createDataFrame([(i, "u", page) for i in range(5)], "page_id long, url string, html string")
+    assert {r.text for r in html_text.extracted(pages).collect()} == {"A title\nSome text with a link in it, and more text."}
+
+
 def test_nothing_is_kept_inside_what_goes():
     page = html_text.parsed("<div><p>long text of the outer part</p><section><p>aa</p><p>bb</p></section></div>")
     tags = [e.tag for e in page.elements]
