@@ -13,7 +13,8 @@ about one in a hundred.
    same distance from their anchors are equal when both orders put them
    together, so the lengths that neighbours share decide for all windows.
 3. Anchors with the same 200 bytes may be spread over several tasks. Windows
-   that are new in their task are then compared by hash between the tasks.
+   that are new in their task are then compared by hash between the tasks, as
+   far as the neighbours in the orders of the whole corpus share enough.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.hashing import BASE, batches, byte_values, mix, powers, text_bytes
-from tallyframe.llm.suffix_order import suffix_order
+from tallyframe.llm.suffix_order import common, suffix_order
 from tallyframe.llm.tables import read_table, stored
 
 LENGTH = 400
@@ -34,8 +35,8 @@ BYTES = byte_values(b"", fold=False)
 #: Windows looked at together, and the bits of a place among them; the other bits of a number are its hash.
 BLOCK, PLACE_BITS = 1 << 21, 24
 
-KEY = "doc long, body int"
-ANCHOR = f"{KEY}, at long, low int, high int, gram long, around long"
+ANCHOR = "doc long, body int, at long, low int, high int, gram long, around long"
+SURROUNDINGS = "gram long, around long, low int, high int, before binary, after binary"
 
 
 def summed(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +131,20 @@ def read_surroundings(length: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return read
 
 
+def measure(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``reach``: how far back the text before an anchor is shared with any other of the same gram.
+
+    The rows come in the order of these texts, so that a neighbour shares the
+    most. At the ends of a batch, where it is out of sight, all may be shared.
+    """
+    for record in records:
+        gram, before = record["gram"].to_numpy(), record["before"].to_pylist()
+        shared = np.array([common(a, b) for a, b in zip(before, before[1:])], np.int64) * (gram[1:] == gram[:-1])
+        reach = np.full(len(gram), np.iinfo(np.int32).max, np.int64)
+        reach[1:-1] = np.maximum(shared[1:], shared[:-1])
+        yield pa.RecordBatch.from_arrays([*record.columns, pa.array(reach.astype(np.int32))], names=[*record.schema.names, "reach"])
+
+
 def together(order: np.ndarray, shared: np.ndarray, depth: int) -> np.ndarray:
     """A number for each string, the same for strings that begin with the same ``depth`` bytes."""
     number = np.empty(len(order), np.int64)
@@ -143,17 +158,22 @@ def compare(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     Rows with ``first`` and ``last`` say how far before the anchor the first
     and last repeated windows begin. Rows with ``window`` belong to the grams
     at the borders of the batch; they name an anchor (``around``) if the window
-    occurs once in the batch.
+    occurs once in the batch. The rows come in the order of the texts from the
+    anchors on, so neighbours tell how much of these any other text shares.
     """
 
     def read(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for record in records:
             if not len(record):
                 continue
-            gram, around, low, high = (record[c].to_numpy() for c in ("gram", "around", "low", "high"))
+            gram, around, low, high, reach = (record[c].to_numpy() for c in ("gram", "around", "low", "high", "reach"))
             before, after = record["before"].to_pylist(), record["after"].to_pylist()
             orders = suffix_order(before), suffix_order(after)
             at_border = (gram == gram[0]) | (gram == gram[-1])
+            order, shared = orders[1]
+            ahead = np.empty(len(order), np.int64)
+            ahead[order] = np.maximum(shared, np.append(shared[1:], 0))
+            ahead[[0, -1]] = length
             texts = b"".join(x[::-1] + y for x, y in zip(before, after))
             sums, down = summed(np.frombuffer(texts, np.uint8))
             anchor = np.cumsum([len(x) + len(y) for x, y in zip(before, after)]) - [len(y) for y in after]
@@ -166,9 +186,10 @@ def compare(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 repeated = able[count[number] > 1]
                 last[repeated] = distance
                 first[repeated] = np.where(first[repeated] < 0, distance, first[repeated])
-                shown = able[one][at_border[able[one]]]
+                shown, alone = able[one], count == 1
+                meets = at_border[shown] & ~(alone & ((reach[shown] < distance) | (ahead[shown] < length - distance)))
+                shown, alone = shown[meets], alone[meets]
                 begin = anchor[shown] - distance
-                alone = count[at_border[able[one]]] == 1
                 open_.append((gram[shown], around[shown], alone, np.full(len(shown), distance), hashed(sums, down, begin, begin + length).view(np.int64)))
             found = first >= 0
             windows = [np.concatenate(c) for c in zip(*open_)]
@@ -219,12 +240,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     same = (F.col("doc") == F.col("_d")) & (F.col("body") == F.col("_b"))
     texts = docs.select("doc", "body", "text").join(wanted, same).select("text", "wanted")
-    surroundings = stored(
-        texts.mapInArrow(read_surroundings(length), "gram long, around long, low int, high int, before binary, after binary"), "anchor-texts"
-    )
+    surroundings = stored(texts.mapInArrow(read_surroundings(length), SURROUNDINGS), "anchor-texts")
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = surroundings.repartitionByRange(ranges, "gram", "around").sortWithinPartitions("gram", "around")
-    compared = stored(ordered.mapInArrow(compare(length), "gram long, around long, first int, last int, window long"), "compared-windows")
+    backwards = surroundings.repartitionByRange(ranges, "gram", "before", "around").sortWithinPartitions("gram", "before")
+    measured = stored(backwards.mapInArrow(measure, f"{SURROUNDINGS}, reach int"), "measured-texts")
+    forwards = measured.repartitionByRange(ranges, "gram", "after", "around").sortWithinPartitions("gram", "after")
+    compared = stored(forwards.mapInArrow(compare(length), "gram long, around long, first int, last int, window long"), "compared-windows")
     windows = compared.where("window is not null")
     again = windows.groupBy(F.col("gram").alias("_g"), F.col("first").alias("_f"), F.col("window").alias("_w")).count().where("count > 1")
     across = windows.where("around is not null").join(
