@@ -16,11 +16,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tallyframe import jobs
+from tallyframe import analyses, jobs
 
 
 def available() -> dict:
-    return {name[: -len("_job")]: fn for name, fn in vars(jobs).items() if name.endswith("_job") and callable(fn)}
+    return {name[: -len("_job")]: fn for name, fn in (vars(jobs) | vars(analyses)).items() if name.endswith("_job") and callable(fn)}
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -49,7 +49,7 @@ from tallyframe.plans.replies import (
     extract_store,
     handle_count_request,
 )
-from tallyframe.plans.report import INVALID_CATEGORY, report_lines, report_title, single_line
+from tallyframe.plans.report import INVALID_CATEGORY, read_report_file, report_lines, report_title, single_line, write_report_file
 from tallyframe.plans.service import outcome_summary, popular_category_sets, replay_saves, serve_requests
 from tallyframe.plans.sinks import DERBY_DRIVER, count_table, read_table, save_all, table_name, write_table
 from tallyframe.plans.store import CountStore
@@ -770,8 +770,10 @@ JDBC_REPLACE_SQL = (
 def jdbc_replace_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write the Year count table twice to a database, then read it back."""
     lines, header = extract(spark, tables)
-    counts = count_by(csv_scan(lines, header), ["Year"])
-    table = count_table(counts, ["Year"], Header.column)
+    # Counted once, by all tasks; the writers, few so as not to flood the database, read the result.
+    path = scratch_path(spark, "year-counts")
+    count_by(csv_scan(lines, header), ["Year"]).write.parquet(path)
+    table = count_table(spark.read.parquet(path), ["Year"], Header.column)
     url, props = memory_database("replace")
     write_table(table, url, table_name(["Year"]), props)
     write_table(table, url, table_name(["Year"]), props)
@@ -830,6 +832,29 @@ def report_files_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(written, "title string, lines_written long")
 
 
+_SINGLE = [
+    f"SELECT '{' x '.join(names)}' AS title, * FROM ({{{i}}})" for i, names in enumerate((["Primary Type"], ["Arrest", "Domestic"], ["Location Description", "Primary Type"]))
+]
+REPORT_FILES_SINGLE_SQL = f"{EXTRACT_ROWS_CTE} " + " UNION ALL ".join(_SINGLE).format(
+    _reply_sql("rows", ['"Primary_Type"'], "Primary Type"),
+    _reply_sql("rows", ['"Arrest"', '"Domestic"'], "Arrest x Domestic"),
+    _reply_sql("rows", ['"Location_Description"', '"Primary_Type"'], "Location Description x Primary Type"),
+)
+
+
+def report_files_single_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Write three reports as one plain text file each, and read the files back."""
+    lines, header = extract(spark, tables)
+    store = extract_store(spark, scratch_path(spark, "store"), csv_scan(lines, header), header)
+    folder = scratch_path(spark, "report-files")
+    found = []
+    for names in ([OFFENCE], ["Arrest", "Domestic"], [OFFENCE, PLACE]):
+        title, path = report_title(names), f"{folder}/{table_name(names)}.txt"
+        write_report_file(store.counts(names), names, path, title, Header.column)
+        found.append(read_report_file(spark, path).select(F.lit(title).alias("title"), "position", "line"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 # -- the request log ------------------------------------------------------------
 POPULAR_CATEGORY_SETS_SQL = (
     "SELECT array_to_string(list_sort(cats), ' ') AS categories, count(*) AS requests, "

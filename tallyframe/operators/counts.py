@@ -24,17 +24,37 @@ def count_by_positional(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return agg.agg(F.count(F.lit(1)).alias("_n"))
 
 
+def result_names(keys: Sequence[str]) -> list[str]:
+    """What the key columns of a count result are called: as before, but ``count`` becomes ``count_value``.
+
+    Spark does not tell cases apart, so ``Count`` becomes ``Count_value``. A
+    name that is taken gets the ending again.
+    """
+    taken = {k.lower() for k in keys}
+    names = []
+    for key in keys:
+        name = key
+        while name.lower() == "count" or (name != key and name.lower() in taken):
+            name += "_value"
+        names.append(name)
+    return names
+
+
+def named_result(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A count result by position (``_k0.., _n``) with the columns of ``result_names`` and ``count``."""
+    return counts.select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(result_names(keys))], F.col("_n").alias("count"))
+
+
 def count_by(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rows per observed combination of the named columns.
 
     Key columns come in code-point order of their names, each once, then
-    ``count``. Argument order does not matter. Unknown names or none raise
-    before any data is read. Aggregating under positional aliases keeps a key
-    named ``count`` or holding dots from clashing.
+    ``count``; a key that is itself named so is called ``count_value``.
+    Argument order does not matter. Unknown names or none raise before any
+    data is read.
     """
     keys = sorted(set(check_names(df.columns, names)))
-    agg = count_by_positional(df, keys)
-    return agg.select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)], F.col("_n").alias("count"))
+    return named_result(count_by_positional(df, keys), keys)
 
 
 def positional(counts: DataFrame, n_keys: int) -> DataFrame:
@@ -46,22 +66,15 @@ def positional(counts: DataFrame, n_keys: int) -> DataFrame:
 
 
 def positional_label(names: Sequence[str], column_of=None):
-    """``label_expr`` over a ``positional`` frame of ``key_columns(names, column_of)``."""
-    col = column_of or (lambda n: n)
-    keys = key_columns(names, column_of)
-    return F.concat_ws(
-        ", ", *[F.coalesce(F.col(f"_k{keys.index(col(n))}").cast("string"), F.lit("")) for n in sorted(names)]
-    )
-
-
-def label_expr(names: Sequence[str], column_of=None):
     """Label of a group: values in sorted-name order joined by ', ', NULL as ''.
 
+    For a ``positional`` frame of ``key_columns(names, column_of)``, where
     ``column_of`` maps a category name to the column holding it.
     """
     col = column_of or (lambda n: n)
+    keys = key_columns(names, column_of)
     return F.concat_ws(
-        ", ", *[F.coalesce(quoted(col(n)).cast("string"), F.lit("")) for n in sorted(names)]
+        ", ", *[F.coalesce(F.col(f"_k{keys.index(col(n))}").cast("string"), F.lit("")) for n in sorted(names)]
     )
 
 
@@ -75,16 +88,6 @@ def key_columns(names: Sequence[str], column_of=None) -> list[str]:
     return out
 
 
-def labelled_groups(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``count_by`` plus a ``category`` label; labels never regroup.
-
-    A name given twice appears twice in the label (``v, v``) but groups once.
-    """
-    names = check_names(df.columns, names)
-    counts = count_by(df, names)
-    return counts.withColumn("category", label_expr(names))
-
-
 def labelled_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """``(category, count)``, one row per real group."""
     names = check_names(df.columns, names)

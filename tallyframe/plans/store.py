@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.categories import check_names
-from tallyframe.operators.counts import count_by_positional, key_columns
+from tallyframe.operators.counts import count_by_positional, key_columns, named_result
 
 
 MANIFEST_SCHEMA = "seq long, names array<string>, path string"
@@ -126,9 +126,7 @@ class CountStore:
         return self._read(entry, key)
 
     def _read(self, entry: dict, key: tuple[str, ...]) -> DataFrame:
-        cols = self.columns(key)
-        df = self.spark.read.parquet(entry["path"])
-        return df.select(*[F.col(f"_k{i}").alias(c) for i, c in enumerate(cols)], F.col("_n").alias("count"))
+        return named_result(self.spark.read.parquet(entry["path"]), self.columns(key))
 
     def results(self) -> list[tuple[tuple[str, ...], DataFrame]]:
         """Every stored result with its key, in stored order."""

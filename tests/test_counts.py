@@ -13,9 +13,11 @@ from tallyframe.operators.counts import (
     label_collisions,
     labelled_counts,
     pair_counts_long,
+    result_names,
     value_counts_long,
 )
-from tallyframe.operators.ordering import number_rows, top_k
+from tallyframe.operators.ordering import counts_descending, number_rows, top_k
+from tallyframe.plans.store import CountStore
 from pyspark.sql import functions as F
 
 
@@ -80,10 +82,21 @@ def test_name_given_twice_labels_twice(spark):
 def test_awkward_column_names(spark):
     df = spark.createDataFrame([("1", "v", "w")], "`a.b` string, count string, Year string")
     got = count_by(df, ["count", "a.b", "Year"])
-    assert got.columns == ["Year", "a.b", "count", "count"]
+    assert got.columns == ["Year", "a.b", "count_value", "count"]
     assert select_categories(df, ["Year", "a.b"]).columns == ["Year", "a.b"]
 
 
+@pytest.mark.parametrize("name", ["count", "Count"])
+def test_a_key_named_count_is_counted_and_ordered(spark, tmp_path, name):
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("c",), (None,), ("c",), ("b",)], f"`{name}` string")
+    expected = [("b", 3), ("c", 2), (None, 1), ("a", 1)]
+    assert [tuple(r) for r in counts_descending(count_by(df, [name]), [name]).collect()] == expected
+    assert [tuple(r) for r in top_k(count_by(df, [name]), [name], 3).collect()] == [(i + 1, *r) for i, r in enumerate(expected[:3])]
+    stored = CountStore(spark, str(tmp_path / name), df).counts([name])
+    assert [tuple(r) for r in counts_descending(stored, [name]).collect()] == expected
+    assert result_names(["count", "count_value", "x"]) == ["count_value_value", "count_value", "x"]
+
+
 def test_long_tables_match_single_counts(reports):
     cols = ["primary_type", "ward", "beat"]
     long = value_counts_long(reports, cols)

@@ -50,6 +50,7 @@ CASES = [
     ("save_all_job", "SAVE_ALL_SQL"),
     ("save_request_job", "SAVE_REQUEST_SQL"),
     ("report_files_job", "REPORT_FILES_SQL"),
+    ("report_files_single_job", "REPORT_FILES_SINGLE_SQL"),
     ("popular_category_sets_job", "POPULAR_CATEGORY_SETS_SQL"),
     ("folded_type_counts_job", "FOLDED_TYPE_COUNTS_SQL"),
     ("revision_changes_job", "REVISION_CHANGES_SQL"),
