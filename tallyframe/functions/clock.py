@@ -1,33 +1,33 @@
-"""Report times such as ``08/25/2015 08:00:00 PM`` as clock times without a time zone."""
+"""Report times such as ``08/25/2015 08:00:00 PM`` as clock times, whatever the session's time zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyframe.operators.versions import time_order
+from tallyframe.functions.text import REPORT_TIME_FORMAT, trim_chars
 
-#: What ``time_order`` gives for a readable time: year, month, day, half of the day, hour from 00 to 11, and the rest.
-ORDERED = r"^(\d{4})(\d\d)(\d\d)([AP])M(0\d|1[01])(:\d\d:\d\d)$"
+DAY = 86400
 
 
-def clock_text(text: Column) -> Column:
-    """The time as ``2015-08-25 20:00:00``; empty if it can't be read."""
-    year, month, day, half, hour, rest = (F.regexp_extract(time_order(text), ORDERED, i) for i in range(1, 7))
-    hours = F.lpad((hour.try_cast("int") + F.when(half == "P", 12).otherwise(0)).cast("string"), 2, "0")
-    return F.when(year != "", F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hours, rest)).otherwise("")
+def clock_seconds(text: Column) -> Column:
+    """Seconds from the start of 1970 by the clock; NULL if the text is no such time.
+
+    Read as UTC, where no clock is ever changed.
+    """
+    return F.unix_seconds(F.try_to_timestamp(F.concat(trim_chars(text), F.lit(" Z")), F.lit(f"{REPORT_TIME_FORMAT} X")))
 
 
 def clock_time(text: Column) -> Column:
-    """The time as a ``timestamp_ntz``; NULL if it can't be read or there is no such day or time."""
-    return clock_text(text).try_cast("timestamp_ntz")
+    """The time as a ``timestamp_ntz``."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=clock_seconds(text))
 
 
 def clock_day(text: Column) -> Column:
-    """The calendar day; NULL if the time can't be read."""
-    return clock_time(text).cast("date")
+    """The calendar day."""
+    return F.date_from_unix_date(F.floor(clock_seconds(text) / DAY).cast("int"))
 
 
 def seconds(time: Column) -> Column:
-    """Whole seconds since 1970 of a ``timestamp_ntz``, by the clock, whatever the session's time zone."""
-    return F.unix_date(time.cast("date")).cast("long") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.floor(F.second(time))
+    """Whole seconds from the start of 1970 of a ``timestamp_ntz``."""
+    return F.unix_date(time.cast("date")).cast("long") * DAY + F.hour(time) * 3600 + F.minute(time) * 60 + F.floor(F.second(time))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.clock import clock_time, seconds
+from tallyframe.functions.clock import DAY, clock_seconds
 from tallyframe.operators.running import running_totals
 
 
@@ -37,13 +37,13 @@ def near_repeats(
     happened there is then looked up in running totals. A place with very many
     reports is one place to its neighbours, and to itself.
     """
-    span = days * 86400
+    span = days * DAY
     rows = reports.select(
         F.col(key).alias("id"),
         F.col(category).alias("kind"),
         whole_number(F.col(x)).alias("x"),
         whole_number(F.col(y)).alias("y"),
-        seconds(clock_time(F.col(time))).alias("at"),
+        clock_seconds(F.col(time)).alias("at"),
     )
     known = F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("at").isNotNull()
     events = rows.where(known).groupBy("kind", "x", "y", "at").agg(F.count(F.lit(1)).alias("n")).withColumn("span", F.floor(F.col("at") / span))

@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.clock import clock_time, seconds
+from tallyframe.functions.clock import DAY, clock_seconds, seconds
 from tallyframe.operators.running import running_totals
 from tallyframe.plans.service import classify, unique_requests
 
-DAY = 86400
-
 
 def happened_by(events: DataFrame, times: DataFrame) -> DataFrame:
     """``at`` and ``by``: how many ``events`` (``at``, ``n``) lie at or before each of the ``times`` (``at``), all in seconds.
@@ -45,7 +43,7 @@ def state_at_request(requests: DataFrame, versions: DataFrame, header_names: Seq
     first = asked.groupBy(F.col("server_run").alias("_r"), F.col("key").alias("_k")).agg(F.min_by("ts", "request_id").alias("computed_at"))
     asked = asked.join(first, (F.col("server_run") == F.col("_r")) & (F.col("key") == F.col("_k")))
     asked = asked.select("*", seconds(F.col("ts")).alias("_now"), seconds(F.col("computed_at")).alias("_then"))
-    published = versions.select(F.col(key).alias("id"), seconds(clock_time(F.col(version))).alias("at")).where("at is not null").distinct()
+    published = versions.select(F.col(key).alias("id"), clock_seconds(F.col(version)).alias("at")).where("at is not null").distinct()
     times = asked.select(F.col("_now").alias("at")).unionByName(asked.select(F.col("_then").alias("at")))
     reports = happened_by(published.groupBy("id").agg(F.min("at").alias("at")).select("at", F.lit(1).alias("n")), times)
     all_versions = happened_by(published.select("at", F.lit(1).alias("n")), times)
