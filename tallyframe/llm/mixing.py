@@ -1,7 +1,8 @@
 """Mixing sources to target weights from fixed-length blocks.
 
-Every source's documents are laid end to end and cut into blocks of a fixed
-number of words. A mix is a table of slots: each slot belongs to an output
+Every source's documents are dealt into chunks; those of a chunk are laid end
+to end and cut into blocks of a fixed number of words. The texts move once, to
+their chunk, and every later step happens there. A mix is a table of slots: each slot belongs to an output
 shard and names a block of one source. The source counts of the shards are a
 multinomial draw whose totals per source are held to the targets, and a
 source's slots run through pseudorandom permutations of its block numbers, so
@@ -60,34 +61,38 @@ def source_targets(
     )
 
 
-def pack(docs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``docs`` with ``start``: the position of the document's first word in its source's stream.
+def stream_key(source: Column) -> Column:
+    """``source`` as a key that is never NULL, so that rows are grouped and joined by the same one."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def packed(docs: DataFrame, chunks: int) -> DataFrame:
+    """``docs`` (``doc_id``, ``source``, ``size``) with ``stream``, ``chunk`` and ``within``, the words before it in its chunk.
 
-    ``docs`` has ``doc_id``, ``source`` and ``size``; ``sizes`` has the same
-    columns of the same rows and no text. A source's stream runs through
-    chunks of about 1,024 documents chosen by the hash of the id, so that a
-    source with a large share of all documents is summed by many tasks.
+    The chunk follows from the hash of the id, so that a source with a large
+    share of all documents is packed by many tasks.
     """
-    chunks = max(1, -(-sizes.count() // CHUNK_DOCS))
-    number = F.pmod(F.xxhash64("doc_id"), F.lit(chunks))
-    chunk = Window.partitionBy("source", "_chunk").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", "size")
-    stream = Window.partitionBy("source").orderBy("_chunk")
-    ahead = (
-        sizes.groupBy("source", number.alias("_chunk"))
-        .agg(F.sum("size").alias("_n"))
-        .select(F.col("source").alias("_s"), F.col("_chunk").alias("_c"), (F.sum("_n").over(stream) - F.col("_n")).alias("_ahead"))
-    )
-    return (
-        docs.withColumn("_chunk", number)
-        .withColumn("_within", F.sum("size").over(chunk.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-        .join(ahead, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_chunk") == F.col("_c")))
-        .withColumn("start", F.col("_ahead") + F.col("_within"))
-        .drop("_chunk", "_within", "_s", "_c", "_ahead")
+    order = Window.partitionBy("stream", "chunk").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", "size")
+    before = order.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = docs.select("*", stream_key(F.col("source")).alias("stream"), F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk"))
+    return numbered.withColumn("within", F.sum("size").over(before) - F.col("size"))
+
+
+def chunk_table(sizes: DataFrame, chunks: int, block_words: int) -> DataFrame:
+    """Per chunk: ``stream``, ``chunk``, the source's words (``ahead``) and blocks (``first``) before it, and its ``blocks``."""
+    before = Window.partitionBy("stream").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    words = sizes.groupBy(stream_key(F.col("source")).alias("stream"), F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).alias("chunk")).agg(F.sum("size").alias("n"))
+    return words.withColumn("blocks", F.ceil(F.col("n") / F.lit(block_words))).select(
+        "stream",
+        "chunk",
+        "blocks",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"),
+        F.coalesce(F.sum("blocks").over(before), F.lit(0)).alias("first"),
     )
 
 
-def draw_slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: int = 0) -> DataFrame:
-    """The mix: ``shard``, ``source``, ``source_no``, ``slot``, ``block``.
+def draw_slots(targets: DataFrame, shard_blocks: int, seed: int = 0) -> DataFrame:
+    """The mix: ``shard``, ``source``, ``source_no``, ``slot``, ``block``, from targets with the ``blocks`` of each source.
 
     A source fills as many slots as its target has blocks. Each slot draws its
     shard, which makes the source counts of a shard multinomial while every
@@ -96,7 +101,7 @@ def draw_slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: in
     The rows grow by exploding, which size estimates don't see, so joins with
     the mix must ask for a merge join.
     """
-    n = F.ceil(F.col("source_size") / F.lit(block_words))
+    n = F.col("blocks")
     quota = targets.where("source_size > 0").select(
         "source", "source_no", n.alias("_n"), F.round(F.col("target") * n / F.col("source_size")).cast("long").alias("_slots")
     )
@@ -125,51 +130,66 @@ def draw_slots(targets: DataFrame, block_words: int, shard_blocks: int, seed: in
 
 
 def build_mix(docs: DataFrame, block_words: int, shard_blocks: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The mix as :func:`mixed_blocks` returns it, the ``size`` of every input row in words, and the sources' targets."""
+    """The mix as :func:`mixed_blocks` returns it, every input row with its ``size`` and ``start``, and the sources' targets."""
     # Words are one space apart here.
     texts = docs.select("doc_id", "source", F.trim(one_spaced(F.col("text"))).alias("text"))
     sized = texts.withColumn("size", F.when(F.col("text") != "", spaces(F.col("text")) + 1).otherwise(0).cast("long"))
     sizes = stored(sized.select("doc_id", "source", "size"), "word-counts")
-    targets = stored(source_targets(sizes), "source-targets")
-    slots = draw_slots(targets, block_words, shard_blocks)
-    stream = stream_key(F.col("source"))
-    end = F.col("start") + F.col("size")
-    spans = F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))
+    chunks = max(1, -(-sizes.count() // CHUNK_DOCS))
+    places = stored(chunk_table(sizes, chunks, block_words), "mix-chunks")
+    blocks = places.groupBy(F.col("stream").alias("_k")).agg(F.sum("blocks").alias("blocks"))
+    targets = stored(source_targets(sizes).join(blocks, stream_key(F.col("source")) == F.col("_k")).drop("_k"), "source-targets")
+
+    # Which chunk a slot's block lies in, and for each chunk all slots that take from it.
+    numbers = places.select("stream", "chunk", "ahead", "first", F.explode(F.sequence(F.lit(1).cast("long"), "blocks")).alias("_b")).where("blocks > 0")
+    numbers = numbers.select(F.col("stream").alias("_s"), "chunk", "ahead", "first", (F.col("first") + F.col("_b") - 1).alias("_n"))
+    slots = draw_slots(targets, shard_blocks).withColumn("_stream", stream_key(F.col("source")))
+    asked = (
+        slots.hint("merge").join(numbers, (F.col("_stream") == F.col("_s")) & (F.col("block") == F.col("_n")))
+        .groupBy(F.col("_s").alias("_stream"), F.col("chunk").alias("_chunk"))
+        .agg(
+            F.first("source").alias("source"), F.first("ahead").alias("ahead"), F.first("first").alias("first"),
+            F.collect_list(F.struct("shard", "slot", "block")).alias("_slots"),
+        )
+    )
+    end = F.col("within") + F.col("size")
+    spans = F.sequence(F.floor(F.col("within") / block_words), F.floor((end - 1) / block_words))
 
     def piece(words, block):
-        first = F.greatest(F.col("start"), block * block_words)
+        first = F.greatest(F.col("within"), block * block_words)
         length = F.least(end, (block + 1) * block_words) - first
         return F.struct(
             block.alias("block"),
             length.alias("words"),
-            F.array_join(F.slice(words, (first - F.col("start") + 1).cast("int"), length.cast("int")), " ").alias("text"),
+            F.array_join(F.slice(words, (first - F.col("within") + 1).cast("int"), length.cast("int")), " ").alias("text"),
         )
 
     # The outer transform has one element, the document's words, so that they are split once.
     pieces = F.transform(F.array(F.split("text", " ")), lambda words: F.transform(spans, lambda block: piece(words, block)))
     blocks = (
-        pack(sized.where(F.col("text") != ""), sizes)
-        .select("doc_id", stream.alias("_stream"), "start", F.explode(pieces[0]).alias("_p"))
-        .select("*", F.col("_p.block").alias("_block"))
-        .groupBy("_stream", "_block")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "doc_id", F.col("_p.words").alias("words"), F.col("_p.text").alias("text")))).alias("_pieces"))
+        packed(sized.where(F.col("text") != ""), chunks)
+        .select("doc_id", "stream", "chunk", "within", F.explode(pieces[0]).alias("_p"))
+        .groupBy("stream", "chunk", F.col("_p.block").alias("_block"))
+        .agg(F.array_sort(F.collect_list(F.struct("within", "doc_id", F.col("_p.words").alias("words"), F.col("_p.text").alias("text")))).alias("_pieces"))
     )
-    mix = slots.hint("merge").join(blocks, (stream == F.col("_stream")) & (F.col("block") == F.col("_block"))).select(
-        "shard",
-        "source",
-        "slot",
-        "block",
-        F.col("_pieces.doc_id").alias("doc_ids"),
-        F.col("_pieces.start").alias("doc_starts"),
-        F.col("_pieces.words").alias("doc_words"),
-        F.array_join("_pieces.text", " ").alias("text"),
+    taken = F.filter("_slots", lambda s: s["block"] == F.col("first") + F.col("_block"))
+    mix = (
+        blocks.join(asked.hint("merge"), (F.col("stream") == F.col("_stream")) & (F.col("chunk") == F.col("_chunk")))
+        .select("source", "ahead", "_pieces", F.explode(taken).alias("_t"))
+        .select(
+            "_t.shard",
+            "source",
+            "_t.slot",
+            "_t.block",
+            F.col("_pieces.doc_id").alias("doc_ids"),
+            F.transform("_pieces.within", lambda w: w + F.col("ahead")).alias("doc_starts"),
+            F.col("_pieces.words").alias("doc_words"),
+            F.array_join("_pieces.text", " ").alias("text"),
+        )
     )
-    return mix, sizes, targets
-
-
-def stream_key(source: Column) -> Column:
-    """``source`` as a key that is never NULL, so that rows are grouped and joined by the same one."""
-    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+    ahead = places.select(F.col("stream").alias("_s"), F.col("chunk").alias("_c"), "ahead")
+    rows = packed(sizes, chunks).join(ahead, (F.col("stream") == F.col("_s")) & (F.col("chunk") == F.col("_c")))
+    return mix, rows.select("doc_id", "source", "size", "stream", (F.col("within") + F.col("ahead")).alias("start")), targets
 
 
 def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
@@ -178,7 +198,7 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
     ``text`` is the block's words joined by one space; ``doc_ids`` lists the
     documents it was cut from, in order, ``doc_starts`` where each of them
     starts in its source's stream and ``doc_words`` how many of its words the
-    block holds. The last block of a source may be short. ``docs`` has
+    block holds. The last block of each chunk may be short. ``docs`` has
     ``doc_id``, ``text`` and ``source``; documents without words are in no
     block.
     """
@@ -203,7 +223,7 @@ def taken_words(
     repeat or be missing.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
-    mix, sizes, targets = build_mix(docs, block_words, shard_blocks)
+    mix, rows, targets = build_mix(docs, block_words, shard_blocks)
     taken = (
         stored(mix, "source-mix")
         .select(stream_key(F.col("source")).alias("_k"), F.explode(F.arrays_zip("doc_starts", "doc_words")).alias("_d"))
@@ -213,8 +233,7 @@ def taken_words(
     about = targets.select(F.col("source").alias("_s"), "source_size", "target")
     full = F.col("size") > 0  # a row without words starts where the next one does
     return (
-        pack(sizes, sizes)
-        .join(taken, full & (stream_key(F.col("source")) == F.col("_k")) & (F.col("start") == F.col("_at")), "left")
+        rows.join(taken, full & (F.col("stream") == F.col("_k")) & (F.col("start") == F.col("_at")), "left")
         .join(about, F.col("source").eqNullSafe(F.col("_s")))
         .select("doc_id", "source", "size", "source_size", "target", F.coalesce("_taken", F.lit(0)).cast("long").alias("taken"))
     )
