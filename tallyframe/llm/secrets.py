@@ -44,7 +44,7 @@ BASE64 = CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i)abcdefgh|01234567",
-    r"^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]*$",
+    r"^/?(?:[A-Za-z]++[/_-])++[A-Za-z]*+[0-9]*+$",
     r"(?i)example|placeholder|your[_-]?(key|token|secret)",
 )
 
@@ -134,8 +134,15 @@ def find_secrets(
             found = F.filter(found, lambda s: ~s["text"].rlike("|".join(f"({p})" for p in allowed)))
         return F.filter(found, lambda s: top_entropy(s["text"], kind) >= kind.bits)
 
-    added = [tagged(spread(k), "entropy") for k in classes]
-    return rows.select("doc_id", "base", F.array_sort(F.array_distinct(F.concat("base", *added))).alias("spans"))
+    added = F.array_distinct(F.concat(*[tagged(spread(k), "entropy") for k in classes]))
+
+    def inside(s: Column, other: Column) -> Column:
+        return (other["start"] <= s["start"]) & (s["end"] <= other["end"]) & (other != s)
+
+    # One string may be found in several classes; its longest span stays.
+    found = rows.select("doc_id", "base", added.alias("added"))
+    longest = F.filter("added", lambda s: ~F.exists("added", lambda other: inside(s, other)))
+    return found.select("doc_id", "base", F.array_sort(F.concat("base", longest)).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
