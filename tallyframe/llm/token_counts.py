@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from tallyframe.llm.tables import read_table
 
 #: How byte-level BPE vocabularies of 50,000 tokens split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that the pattern above could not search back through; it cuts them before their last character.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -41,6 +44,24 @@ def attributed(lengths: np.ndarray, starts: np.ndarray, rule: str) -> np.ndarray
     return np.bincount(np.searchsorted(starts, at, "right") - 1, minlength=len(starts))
 
 
+def vocabulary(ranks_text: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """An encoding from a vocabulary in the tiktoken format, and the length in bytes of each token."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_text.splitlines())}
+    length = np.zeros(max(ranks.values()) + 1, np.int64)
+    length[list(ranks.values())] = [len(token) for token in ranks]
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), length
+
+
+def encoded(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a text; very long runs of white space are encoded by themselves, with the same tokens."""
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()), encoding._encode_single_piece(text[run.start() : end])]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], disallowed_special=())]).astype(np.int64)
+
+
 def token_counts(
     docs: DataFrame, ranks_file: str, sections: Callable[[bytes], np.ndarray] = line_starts, rule: str = "first"
 ) -> DataFrame:
@@ -52,17 +73,14 @@ def token_counts(
     up to ``n_tokens``. NULL texts count as empty: one section, no tokens.
     """
     with open(ranks_file, "rb") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        ranks_text = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def read(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        length = np.zeros(max(ranks.values()) + 1, np.int64)
-        length[list(ranks.values())] = [len(token) for token in ranks]
+        encoding, length = vocabulary(ranks_text.value)
         for record in batches(records, "text", 4 << 20):
             counts = []
             for text in record["text"].to_pylist():
-                tokens = encoding.encode_to_numpy(text or "", disallowed_special=())
+                tokens = encoded(encoding, text or "")
                 counts.append(attributed(length[tokens], sections((text or "").encode()), rule))
             ends = pa.array(np.concatenate([[0], np.cumsum([len(c) for c in counts])]), pa.int32())
             yield pa.RecordBatch.from_arrays(
