@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -23,14 +25,15 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.boosting import BoostedTrees
 from tallyframe.llm.hashing import batches
+from tallyframe.llm.labelled import drawn
 from tallyframe.llm.tables import read_table, stored
 
-#: Pages to learn from, at most.
+#: Pages to learn from, at most, unless a caller says otherwise.
 MOST_PAGES = 600
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold text to read.
-UNREAD = set("script style head title noscript template svg iframe object canvas audio video form button select textarea".split())
+UNREAD = set("script style head title noscript template svg iframe object canvas audio video button select textarea".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Tags that say what an element is for, and words of ids and classes that do.
 ARTICLE_TAGS, OTHER_TAGS = {"article", "main"}, {"nav", "header", "footer", "aside", "menu", "dialog"}
@@ -66,16 +69,19 @@ class Page(HTMLParser):
 
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.block, self.unread = [0], 0, 0
+        self.open, self.block, self.unread, self.tags = [0], 0, 0, Counter()
 
     def close_to(self, depth: int) -> None:
         for n in self.open[depth:]:
             self.block += self.elements[n].tag not in INLINE
             self.unread -= self.elements[n].tag in UNREAD
+            self.tags[self.elements[n].tag] -= 1
         del self.open[depth:]
 
     def innermost(self, tags: set[str], within: set[str] = frozenset()) -> int:
         """How deep the innermost open element of ``tags`` is, 0 if there is none inside ``within``."""
+        if not any(self.tags[tag] for tag in tags):
+            return 0
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.elements[self.open[depth]].tag
             if tag in tags:
@@ -105,6 +111,7 @@ class Page(HTMLParser):
         self.elements.append(Element(tag, self.open[-1], len(self.open), parent.children, words))
         parent.children += 1
         self.open.append(len(self.elements) - 1)
+        self.tags[tag] += 1
         self.unread += tag in UNREAD
 
     def handle_startendtag(self, tag, attrs):
@@ -133,17 +140,19 @@ def parsed(html: str | None) -> Page:
 
 
 def beside(page: Page) -> np.ndarray:
-    """How surely the words of its id and classes put each element beside the main text, from 0 to 1.
+    """How surely the words of its id and classes put each element beside the main text, from 0 to 1; so does being a form.
 
-    The less of the page's text is below the element, the surer. What holds half
-    of it or more is a wrapper that only tells what else it has, as ``has-sidebar`` does.
+    The less of the page's text is below the element, the surer. What holds other
+    elements and half of the text or more is a wrapper that only tells what else it has, as ``has-sidebar`` does, or a form around the whole page.
     Text in navigation, headers, footers and the like does not count.
     """
     below = np.array([x.own for x in page.elements], float)
     for i in range(len(below) - 1, 0, -1):
         if page.elements[i].tag not in OTHER_TAGS:
             below[page.elements[i].parent] += below[i]
-    return np.array([bool(x.words & BAD_WORDS) for x in page.elements]) * np.maximum(0, 1 - 2 * below / max(1, below[0]))
+    wraps = np.array([x.children > 0 or bool(x.words & GOOD_WORDS) for x in page.elements])
+    named = np.array([x.tag == "form" or bool(x.words & BAD_WORDS) for x in page.elements])
+    return named * np.where(wraps, np.maximum(0, 1 - 2 * below / max(1, below[0])), 1)
 
 
 def described(page: Page, plain: bool = False) -> np.ndarray:
@@ -281,10 +290,9 @@ def examples(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reads like an article is none.
     """
     for record in batches(records, "html", 4 << 20):
-        rng = np.random.default_rng(7)
-        x, y, w = [np.empty((0, 16))], [np.empty(0)], [np.empty(0)]
-        for html in record["html"].to_pylist():
-            page = parsed(html)
+        x, y, w, keys = [np.empty((0, 16))], [np.empty(0)], [np.empty(0)], []
+        for html, key in zip(record["html"].to_pylist(), record["key"].to_pylist()):
+            page, rng = parsed(html), np.random.default_rng(zlib.crc32(html.encode()))
             labels = marked(page)
             if labels is not None:
                 for plain in (False, True):
@@ -295,25 +303,29 @@ def examples(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     below[:, 12] -= rng.integers(0, 2, len(rows))
                     below[:, 13] = np.maximum(below[:, 13], rng.uniform(0.2, 1, len(rows)))
                     x += [rows, below]
+                    keys += [key] * 2 * len(rows)
                     y += [labels, np.zeros(len(rows))]
                     w += [np.array([element.own > 0 for element in page.elements], float)] * 2
         rows = np.column_stack([np.concatenate(x), np.concatenate(y), np.concatenate(w)])
         ends = pa.array(np.arange(0, rows.size + 1, 18), pa.int32())
-        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(rows.reshape(-1)))], names=["row"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(rows.reshape(-1)))], names=["key", "row"])
 
 
-def learn(pages: DataFrame) -> BoostedTrees | None:
-    """The classifier, from at most ``MOST_PAGES`` pages, the same in every run; None if no page marks its article."""
-    sample = pages.select("page_id", "html").where("html is not null").orderBy(F.xxhash64("page_id", F.lit(17)), "page_id").limit(MOST_PAGES)
-    rows = stored(sample.select("html").mapInArrow(examples, "row array<double>"), "page-elements").toArrow()["row"].combine_chunks()
-    rows = rows.flatten().to_numpy().reshape(-1, 18)
+def learn(pages: DataFrame, most_pages: int = MOST_PAGES) -> BoostedTrees | None:
+    """The classifier, from at most ``most_pages`` pages, the same in every run; None if no page marks its article."""
+    pages = pages.select("page_id", "html").where("html is not null and page_id is not null")
+    sample = pages.join(F.broadcast(drawn(pages.select("page_id"), most_pages, "page_id")), "page_id", "left_semi")
+    sample = sample.select("html", F.xxhash64("page_id", "html").alias("key"))
+    found = stored(sample.mapInArrow(examples, "key long, row array<double>"), "page-elements").toArrow()
+    rows = found["row"].combine_chunks()
+    rows = rows.flatten().to_numpy().reshape(-1, 18)[np.argsort(found["key"].to_numpy(), kind="stable")]
     rows = rows[rows[:, 17] > 0]
     return BoostedTrees().fit(rows[:, :16], rows[:, 16], rows[:, 17], named(rows)) if len(rows) else None
 
 
-def extracted(pages: DataFrame) -> DataFrame:
+def extracted(pages: DataFrame, most_pages: int = MOST_PAGES) -> DataFrame:
     """``page_id``, ``url`` and ``text``, the main text, for every row; empty for NULL and for pages without any."""
-    model = pages.sparkSession.sparkContext.broadcast(learn(pages))
+    model = pages.sparkSession.sparkContext.broadcast(learn(pages, most_pages))
 
     def read(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = model.value

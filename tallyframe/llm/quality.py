@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.hashing import batches, blocks, byte_values, mix, text_bytes
+from tallyframe.llm.hashing import BLOCK, batches, blocks, byte_values, mix, text_bytes
 from tallyframe.llm.labelled import drawn, remainder
 from tallyframe.llm.tables import read_table, stored
 
 SLOTS = 1 << 18
 DIMENSIONS = 8
 GRAMS = (2, 3)
-#: Labelled texts to learn from, at most.
+#: Labelled texts to learn from, at most, unless a caller says otherwise.
 MOST_LABELLED = 4000
 GOOD_FROM = 0.5
 FOLDS, HELD_OUT = 3, 1
@@ -49,18 +49,19 @@ def subwords(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def sample_counts(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``quality``, and how often each slot occurs in the text."""
-    for record in batches(records, "text", 1 << 20):
+    """``quality``, the text's ``key``, and how often each slot occurs in it."""
+    for record in batches(records, "text", BLOCK):
         pairs = np.concatenate([np.empty(0, np.int64), *(row * SLOTS + slot for row, slot in subwords(record["text"]))])
         pair, count = np.unique(pairs, return_counts=True)
         ends = pa.array(np.searchsorted(pair // SLOTS, np.arange(len(record) + 1)).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
             [
                 record["quality"],
+                record["key"],
                 pa.ListArray.from_arrays(ends, pa.array((pair % SLOTS).astype(np.int32))),
                 pa.ListArray.from_arrays(ends, pa.array(count.astype(np.int32))),
             ],
-            names=["quality", "slots", "counts"],
+            names=["quality", "key", "slots", "counts"],
         )
 
 
@@ -92,23 +93,27 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, rounds:
     return vectors @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0])
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
-    """The classifier for ``docs`` (``doc_id``, ``text``) from at most ``MOST_LABELLED`` rows of ``labels`` with a ``quality``."""
+def learn(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> tuple[np.ndarray, float]:
+    """The classifier for ``docs`` (``doc_id``, ``text``) from at most ``most_labelled`` rows of ``labels`` with a ``quality``.
+
+    The texts are learned from in an order of their own, however the input is partitioned.
+    """
     labels = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = docs.select("doc_id", "text").join(drawn(labels, MOST_LABELLED), "doc_id").select("quality", "text")
-    found = stored(sample.mapInArrow(sample_counts, "quality int, slots array<int>, counts array<int>"), "quality-sample").toArrow()
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn(labels, most_labelled)), "doc_id").select("quality", F.xxhash64("doc_id", "text").alias("key"), "text")
+    found = stored(sample.mapInArrow(sample_counts, "quality int, key long, slots array<int>, counts array<int>"), "quality-sample").toArrow()
+    found = found.sort_by("key")
     slots, counts = found["slots"].combine_chunks(), found["counts"].combine_chunks()
     ends, s, c = slots.offsets.to_numpy(), slots.values.to_numpy(), counts.values.to_numpy()
     return train([(s[a:b], c[a:b]) for a, b in zip(ends[:-1], ends[1:])], found["quality"].to_numpy())
 
 
-def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def scored(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> DataFrame:
     """``doc_id`` and ``score``, the chance that the whole text is of good quality; NULL texts count as empty."""
-    model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
+    model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels, most_labelled))
 
     def read(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         added, bias = model.value
-        for record in batches(records, "text", 4 << 20):
+        for record in batches(records, "text", BLOCK):  # a text shares a block with whole texts, or has its own
             total, n = np.zeros(len(record)), np.zeros(len(record))
             for row, slot in subwords(record["text"]):
                 total += np.bincount(row, added[slot], len(record))

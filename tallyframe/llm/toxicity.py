@@ -24,7 +24,7 @@ from tallyframe.llm.tables import read_table, stored
 #: Features are hashed into so many slots; words count whole and by their first 4 to 10 bytes.
 SLOTS = 1 << 22
 BEGINNINGS = range(4, 11)
-#: Texts to learn from, at most.
+#: Texts to learn from, at most, unless a caller says otherwise.
 MOST_TOXIC, MOST_UNLABELLED = 3000, 5000
 TOXIC_FROM = 0.3
 FOLDS, HELD_OUT = 4, 2
@@ -52,7 +52,7 @@ def sample_features(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         row, slot = features(record["text"])
         ends = np.searchsorted(row, np.arange(len(record) + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [record["toxic"], pa.ListArray.from_arrays(pa.array(ends), pa.array(slot.astype(np.int32)))], names=["toxic", "slots"]
+            [record["toxic"], record["key"], pa.ListArray.from_arrays(pa.array(ends), pa.array(slot.astype(np.int32)))], names=["toxic", "key", "slots"]
         )
 
 
@@ -111,19 +111,19 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, r
     return weights, bias
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+def learn(docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC, most_unlabelled: int = MOST_UNLABELLED) -> tuple[np.ndarray, float]:
     """The classifier for ``docs`` (``doc_id``, ``text``) from the rows of ``labels`` with ``toxic`` 1.
 
-    At most ``MOST_TOXIC`` toxic and ``MOST_UNLABELLED`` unlabelled texts are
+    At most ``most_toxic`` toxic and ``most_unlabelled`` unlabelled texts are
     read. The class prior is the share of toxic texts among labelled ones.
     """
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = labels.agg(F.avg("toxic")).first()[0]
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    toxic = texts.join(drawn(labels.where("toxic = 1"), MOST_TOXIC).select("doc_id"), "doc_id", "left_semi").withColumn("toxic", F.lit(True))
-    rest = texts.join(drawn(texts.select("doc_id"), MOST_UNLABELLED), "doc_id", "left_semi").withColumn("toxic", F.lit(False))
-    sample = toxic.unionByName(rest).select("text", "toxic").mapInArrow(sample_features, "toxic boolean, slots array<int>")
-    found = stored(sample, "toxicity-sample").toArrow()
+    toxic = texts.join(F.broadcast(drawn(labels.where("toxic = 1"), most_toxic).select("doc_id")), "doc_id", "left_semi").withColumn("toxic", F.lit(True))
+    rest = texts.join(F.broadcast(drawn(texts.select("doc_id"), most_unlabelled)), "doc_id", "left_semi").withColumn("toxic", F.lit(False))
+    sample = toxic.unionByName(rest).select("text", "toxic", F.xxhash64("doc_id", "text").alias("key")).mapInArrow(sample_features, "toxic boolean, key long, slots array<int>")
+    found = stored(sample, "toxicity-sample").toArrow().sort_by([("toxic", "ascending"), ("key", "ascending")])
     flags = found["toxic"].to_numpy()
     column = found["slots"].combine_chunks()
     ends, values = column.offsets.to_numpy(), column.values.to_numpy()
@@ -132,9 +132,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     return train([r for r, f in zip(rows, flags) if f], [r for r, f in zip(rows, flags) if not f], prior)
 
 
-def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def scored(docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC, most_unlabelled: int = MOST_UNLABELLED) -> DataFrame:
     """``doc_id`` and ``score``, the chance that the whole text is toxic, for every row; NULL texts count as empty."""
-    weights, bias = learn(docs, labels)
+    weights, bias = learn(docs, labels, most_toxic, most_unlabelled)
     used = np.flatnonzero(weights)
     model = docs.sparkSession.sparkContext.broadcast((used, weights[used], bias))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,22 @@ def test_tokens_of_sections(spark):
         assert got[1].n_tokens == got[2].n_tokens == 0 < got[3].n_tokens
 
 
+def test_very_long_white_space_keeps_its_tokens(spark):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("no vocabulary at hand")
+    path = os.path.join(folder, token_counts.RANKS_FILE)
+    with open(path, "rb") as file:
+        encoding, _ = token_counts.vocabulary(file.read())
+    for space in (" ", "\n", " \n", "\u3000"):  # these lengths can still be encoded in one piece
+        for end in ("", "b", "\x1fb", "\nb"):
+            text = f"a{space * 10001}{end} c{space * 15000}"
+            assert token_counts.encoded(encoding, text).tolist() == encoding.encode(text, disallowed_special=())
+    rows = [(1, "a" + " " * 2_000_000 + "b", "s"), (2, "\n" * 2_000_001, "s")]
+    got = {r.doc_id: r.n_tokens for r in token_counts.token_counts(documents(spark, rows), path).collect()}
+    assert got == {1: 2_000_001, 2: 1_000_001}
+
+
 def test_tokens_that_cross_a_border():
     lengths, starts = np.array([3, 4, 2]), np.array([0, 4])  # the second token has bytes 3 to 6
     assert list(token_counts.attributed(lengths, starts, "first")) == [2, 1]
@@ -133,6 +150,23 @@ def test_article_inside_a_wrapper_that_names_other_parts(spark):
     assert got[100] == got[101] == article + "\nThird, with a few more words, so that most of the text is here."
 
 
+def test_forms_around_the_page_and_in_it(spark):
+    """Made-up pages: one form holds everything, another one is a search field with its label."""
+    search = '<form action="/s"><label>Find pages</label> <input name="q"><button>Go</button></form>'
+    page = PAGE.replace("<nav>", f"{search}<nav>")
+    whole = page.replace(search, "").replace("<body>", '<body><form id="page">').replace("First &amp;", "First of many words &amp;") + "</form>"
+    rows = [(i, "u", page) for i in range(30)] + [(100, "u", whole)]
+    got = {r.page_id: r.text for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "A title\nFirst & foremost. Still first.\nSecond."
+    assert got[100] == "A title\nFirst of many words & foremost. Still first.\nSecond."
+
+
+def test_many_open_elements_are_parsed_quickly():
+    begin = time.perf_counter()
+    page = html_text.parsed("<div>" * 50000 + "text</nav></b>")
+    assert len(page.elements) == 50001 and time.perf_counter() - begin < 5
+
+
 def test_pages_of_a_site_that_marks_no_article(spark):
     """Made-up pages built of div elements, with a list of links that no class names."""
     page = """<header>The site</header><nav><a href="/">Home</a></nav><div class="x1"><a href="/a">One page</a> <a href="/b">Another page</a></div>
@@ -164,6 +198,14 @@ def test_held_out_accuracy(spark, data_root, query, column, least):
     assert right >= 0.95 and recall >= least
 
 
+def test_scores_do_not_depend_on_partitions(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    for scored in (toxicity.scored, quality.scored):
+        first, again = (sorted(map(tuple, scored(d, labels).collect())) for d in (docs, docs.repartition(7)))
+        assert first == again
+
+
 def test_scores_without_labels_or_documents(spark):
     docs = documents(spark, [(1, None, "s"), (2, "", "s"), (3, "some words", "s"), (None, "more", "s")])
     none = spark.createDataFrame([(1, None, None), (None, 1, 1)], "doc_id long, quality int, toxic int")
