@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.hashing import BY_PUNCTUATION, batches, shingles, word_hashes
-from tallyframe.llm.tables import read_table, stored
+from tallyframe.llm.tables import read_table, row_key, stored, without_rows
 
 SEED_WORDS = 5
 COVERAGE = 0.8
@@ -133,9 +133,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the documents that leak a benchmark item."""
-    gone = leaks(docs, benchmark).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """``docs`` with all its columns, without the documents that leak a benchmark item; ids may repeat or be NULL."""
+    return without_rows(docs, leaks(docs.select(row_key(docs).alias("doc_id"), "text"), benchmark).select("doc_id"))
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

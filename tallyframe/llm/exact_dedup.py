@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import one_spaced, read_table, stored
+from tallyframe.llm.tables import one_spaced, read_table, row_rank, stored, without_repeats_of_rows, without_rows
 
 #: Groups with company are marked in this many slots, so the broadcast table of marks has at most as many rows.
 MARK_SLOTS = 1 << 20
@@ -77,10 +77,14 @@ def exact_groups(
     )
 
 
-def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with all its columns, without the rows whose text an earlier id already has."""
-    gone = exact_groups(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, one row of each text: the one with the smallest ``doc_id``.
+
+    Ids may repeat or be NULL; a row without an id stays only if no other has its text.
+    """
+    single = without_repeats_of_rows(docs)
+    groups = exact_groups(single.select(row_rank(single).alias("doc_id"), "text"))
+    return without_rows(single, groups.where("not kept").select("doc_id.key"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

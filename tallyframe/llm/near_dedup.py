@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.components import components
 from tallyframe.llm.hashing import BASE, batches, mix, shingles, word_hashes
-from tallyframe.llm.tables import read_table, stored
+from tallyframe.llm.tables import read_table, row_key, row_rank, stored, without_rows
 
 SHINGLE_WORDS = 5
 PERCENT = 85
@@ -253,9 +253,19 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_near_copies(docs: DataFrame, percent: int = DROP_PERCENT) -> DataFrame:
-    """``docs`` with all its columns, one document of each group of near copies: the one with the smallest ``doc_id``."""
-    gone = near_groups(docs, percent=percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """``docs`` with all its columns, one document of each group of near copies: the one with the smallest ``doc_id``.
+
+    Ids may repeat or be NULL; such rows are compared like all others, and one
+    without an id stays only if its group has none. Texts without words all stay.
+    """
+    groups = near_groups(docs.select(row_key(docs).alias("doc_id"), "text"), percent=percent)
+    grouped = stored(groups.where("n_shingles > 0").select(F.col("doc_id").alias("_k"), "component_id").distinct(), "near-groups")
+    company = grouped.groupBy(F.col("component_id").alias("_c")).count().where("count > 1").select("_c")
+    grouped = grouped.join(company, F.col("component_id") == F.col("_c"), "left_semi")
+    ranked = docs.select(row_rank(docs).alias("rank")).join(grouped, F.col("rank.key") == F.col("_k"))
+    ranked = stored(ranked.select("rank", "component_id"), "ranked-copies")
+    best = ranked.groupBy(F.col("component_id").alias("_c")).agg(F.min("rank").alias("best"))
+    return without_rows(docs, ranked.join(best, F.col("component_id") == F.col("_c")).where("rank <> best").select("rank.key"))
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

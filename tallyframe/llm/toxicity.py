@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.hashing import BY_PUNCTUATION, batches, blocks, text_bytes
 from tallyframe.llm.labelled import drawn, remainder
-from tallyframe.llm.tables import read_table, stored
+from tallyframe.llm.tables import read_table, row_key, stored, without_rows
 
 #: Features are hashed into so many slots; words count whole and by their first 4 to 10 bytes.
 SLOTS = 1 << 22
@@ -134,7 +134,11 @@ def learn(docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC, most
 
 def scored(docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC, most_unlabelled: int = MOST_UNLABELLED) -> DataFrame:
     """``doc_id`` and ``score``, the chance that the whole text is toxic, for every row; NULL texts count as empty."""
-    weights, bias = learn(docs, labels, most_toxic, most_unlabelled)
+    return applied(docs, *learn(docs, labels, most_toxic, most_unlabelled))
+
+
+def applied(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
+    """``doc_id`` and the ``score`` that a classifier gives the text, for every row."""
     used = np.flatnonzero(weights)
     model = docs.sparkSession.sparkContext.broadcast((used, weights[used], bias))
 
@@ -155,9 +159,9 @@ def training_labels(labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:
-    """``docs`` with all its columns, without the documents that score ``toxic_from`` or more."""
-    gone = scored(docs, training_labels(labels)).where(F.col("score") >= toxic_from).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """``docs`` with all its columns, without the documents that score ``toxic_from`` or more; ids may repeat or be NULL."""
+    found = applied(docs.select(row_key(docs).alias("doc_id"), "text"), *learn(docs, training_labels(labels)))
+    return without_rows(docs, found.where(F.col("score") >= toxic_from).select("doc_id"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
