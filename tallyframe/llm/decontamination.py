@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.hashing import BY_PUNCTUATION, batches, shingles, word_hashes
@@ -101,6 +101,20 @@ def tiled(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def telling_seeds(of_items: DataFrame, hits: DataFrame, coverage: float) -> DataFrame:
+    """``item`` and ``telling``: the seeds of each item without its most common ones, enough to find every leak.
+
+    A tile of ``w`` words holds ``w - 4`` seeds, at least a fifth of its words.
+    A document that leaks an item so shares at least ``coverage / 5`` times its
+    words in seeds, and one more than the seeds left out here. Phrases that very
+    many documents hold are left out first, so they alone match nothing.
+    """
+    common = hits.groupBy(F.col("seed").alias("_s")).agg(F.count(F.lit(1)).alias("_hits"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.col("_hits").desc_nulls_last(), "seed", "at"))
+    ranked = of_items.join(common, F.col("seed") == F.col("_s"), "left").select("id", "seed", "n_words", rank.alias("_rank"))
+    return ranked.where(F.col("_rank") >= F.ceil(F.col("n_words") * F.lit(coverage / SEED_WORDS) - 1e-9)).select(F.col("id").alias("item"), F.col("seed").alias("telling")).distinct()
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item it leaks.
 
@@ -122,9 +136,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
         return seeds("text", "doc_id", np.unpackbits(shared.value).astype(bool))(records)
 
     hits = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(read, schema)
-    met = hits.select(F.col("id").alias("doc_id"), "seed", F.col("at").alias("doc_at")).join(
+    hits = stored(hits.select(F.col("id").alias("doc_id"), "seed", F.col("at").alias("doc_at")), "shared-seeds")
+    telling = telling_seeds(of_items, hits, coverage)
+    able = hits.join(telling, F.col("seed") == F.col("telling")).select(F.col("doc_id").alias("_d"), "item").distinct()
+    met = hits.join(able, F.col("doc_id") == F.col("_d")).join(
         of_items.select(F.col("id").alias("item_id"), F.col("seed").alias("_s"), F.col("at").alias("item_at"), F.col("n_words").alias("item_words")),
-        F.col("seed") == F.col("_s"),
+        (F.col("item") == F.col("item_id")) & (F.col("seed") == F.col("_s")),
     )
     pairs = met.groupBy("doc_id", "item_id").agg(F.max("item_words").alias("item_words"), F.collect_set(F.struct("doc_at", "item_at")).alias("shared"))
     tile = "array<struct<doc_word: long, item_word: long, words: long>>"
