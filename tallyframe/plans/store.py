@@ -17,6 +17,7 @@ import hashlib
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +59,13 @@ class CountStore:
 
     # -- manifest -----------------------------------------------------------
     def _load_manifest(self) -> list[dict]:
-        # Appending no rows creates the manifest folder if it is new, so the read finds it.
-        self.spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").json(f"{self.directory}/manifest")
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.directory}/manifest").collect()
+        try:
+            manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.directory}/manifest")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # a new store
+        rows = manifest.collect()
         return [r.asDict() for r in sorted(rows, key=lambda r: r["seq"])]
 
     def _append_manifest(self, entry: dict) -> None:

@@ -12,7 +12,7 @@ def test_lists_every_job(capsys):
     out = capsys.readouterr().out
     for name in ("crime_pair_report", "count_by_one", "serve_count_requests"):
         assert f"{name}:" in out
-    assert len(available()) == 52
+    assert len(available()) == 60
     listed = dict(line.split(": ", 1) for line in out.splitlines())
     assert set(listed) == set(available()) and all(listed.values())
 
