@@ -223,9 +223,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``docs`` is a table of :func:`keyed`.
     """
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchors = stored(docs.where(F.octet_length("text") >= length).select("doc", "body", "text").mapInArrow(find_anchors(length), ANCHOR), "text-anchors")
     met = stored(anchors.groupBy(F.col("gram").alias("_g")).count().where("count > 1").select("_g"), "repeated-grams")
-    shared = stored(anchors.join(met, F.col("gram") == F.col("_g"), "left_semi"), "shared-anchors")
+    # Dealt out by place, so that the anchors of many copies lie in many files and a later join can split them.
+    shared = anchors.join(met, F.col("gram") == F.col("_g"), "left_semi")
+    shared = stored(shared.repartition(ranges, "doc", "at"), "shared-anchors")
     place = F.struct("doc", "body", "at", "low", "high")
     kinds = stored(shared.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place")), "surroundings")
     # Surroundings that occur once may share some of their windows with others of the same gram.
@@ -241,7 +244,6 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     same = (F.col("doc") == F.col("_d")) & (F.col("body") == F.col("_b"))
     texts = docs.select("doc", "body", "text").join(wanted, same).select("text", "wanted")
     surroundings = stored(texts.mapInArrow(read_surroundings(length), SURROUNDINGS), "anchor-texts")
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     backwards = surroundings.repartitionByRange(ranges, "gram", "before", "around").sortWithinPartitions("gram", "before")
     measured = stored(backwards.mapInArrow(measure, f"{SURROUNDINGS}, reach int"), "measured-texts")
     forwards = measured.repartitionByRange(ranges, "gram", "after", "around").sortWithinPartitions("gram", "after")
