@@ -145,6 +145,11 @@ def find_secrets(
     return found.select("doc_id", "base", F.array_sort(F.concat("base", longest)).alias("spans"))
 
 
+def number_of(spans: Column, kind: str) -> Column:
+    """How many of the spans are of this kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*[F.lit(k) for k in KINDS])
@@ -154,5 +159,5 @@ def listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets of every document, counted by kind and listed by position."""
     found = find_secrets(read_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS[:3])]
+    counts = [number_of(F.col("base"), k).alias(f"n_{k}") for k in KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
