@@ -1,54 +1,59 @@
 """Counts of current reports kept right while report versions arrive in any order.
 
-Spark's state store keeps the latest version received of every report id. A
-later version takes the report out of its old group and puts it into the new
-one; the result table takes in these changes with every micro-batch, so what
-a batch costs grows with its rows and the number of groups, not with all
-reports.
+The latest version received of every report id is kept in a table beside the
+stream's progress. Each micro-batch is compared with it in one aggregate per
+id: a later version takes the report out of its old group and puts it into
+the new one, and the result table takes in these changes. A batch writes only
+the versions it brought; every ``WHOLE_EVERY`` batches the table is written
+anew, so that reading it never takes more than that many parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyframe.operators.categories import quoted
 from tallyframe.operators.versions import time_order
 
+#: Every so many micro-batches all latest versions are written, not only the new ones.
+WHOLE_EVERY = 50
 
-def group_changes(reports: DataFrame, keys: Sequence[str], id_col: str = "id", version: str = "updated_on") -> DataFrame:
-    """A stream of ``keys`` and ``change``: 1 where a report enters a group, -1 where it leaves one.
 
-    An older version than the latest received changes nothing, nor does a
-    repeated row or a version that stays in its group.
+def keep_latest(versions: DataFrame, folder: str, epoch: int) -> DataFrame:
+    """Take a batch of ``id``, ``version`` and ``group`` into the table of latest versions under ``folder``.
+
+    Returns the rows written for the batch: ``before`` and ``group`` are the
+    group a report was in and the one it is in now, ``moved`` says whether the
+    batch brought a later version, and ``known`` whether the id was there. An
+    older version than the latest received changes nothing, nor does a
+    repeated row. Only earlier batches are read, so a batch may run again.
     """
-    names = [f"k{i}" for i in range(len(keys))]
-    state_schema = ", ".join(["version string", *[f"{n} string" for n in names]])
-
-    def move(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get if state.exists else None
-        latest = before
-        for part in parts:
-            for row in part[["version", *names]].itertuples(index=False, name=None):
-                if latest is None or row[0] > latest[0]:
-                    latest = row
-        if latest is before:
-            return
-        state.update(latest)
-        moved = [(*latest[1:], 1)] if before is None else [(*before[1:], -1), (*latest[1:], 1)]
-        if before is None or tuple(before[1:]) != tuple(latest[1:]):
-            yield pd.DataFrame(moved, columns=[*names, "change"]).astype({n: object for n in names})
-
-    rows = reports.select(quoted(id_col).alias("id"), time_order(quoted(version)).alias("version"), *[quoted(k).cast("string").alias(n) for k, n in zip(keys, names)])
-    changes = rows.groupBy("id").applyInPandasWithState(
-        move, ", ".join([*[f"{n} string" for n in names], "change long"]), state_schema, "update", GroupStateTimeout.NoTimeout
+    spark = versions.sparkSession
+    rows = versions.withColumn("new", F.lit(True))
+    if epoch:
+        since = (epoch - 1) // WHOLE_EVERY * WHOLE_EVERY
+        earlier = spark.read.parquet(*[f"{folder}/epoch={e}" for e in range(since, epoch)])
+        rows = rows.unionByName(earlier.select("id", "version", "group", F.lit(False).alias("new")))
+    old, new = F.when(~F.col("new"), F.col("version")), F.when(F.col("new"), F.col("version"))
+    latest = rows.groupBy("id").agg(
+        F.max(old).alias("_old"), F.max_by("group", old).alias("before"), F.max(new).alias("_new"), F.max_by("group", new).alias("_group")
     )
-    return changes.select(*[F.col(n).alias(k) for n, k in zip(names, keys)], "change")
+    moved = F.col("_new").isNotNull() & (F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+    latest = latest.select(
+        "id",
+        F.when(moved, F.col("_new")).otherwise(F.col("_old")).alias("version"),
+        F.when(moved, F.col("_group")).otherwise(F.col("before")).alias("group"),
+        "before",
+        F.col("_old").isNotNull().alias("known"),
+        moved.alias("moved"),
+    )
+    path = f"{folder}/epoch={epoch}"
+    (latest if epoch % WHOLE_EVERY == 0 else latest.where("moved")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def start_current_counts(
@@ -58,18 +63,25 @@ def start_current_counts(
 
     A batch that is run again after a failure starts from the counts before
     it, so nothing is counted twice. Read the newest state with
-    ``read_current_counts``; older ones may be removed while it is kept.
+    ``read_current_counts``; older ones may be removed while it is kept. The
+    latest versions lie under ``checkpoint_location``, in ``latest``.
     """
+    names = [f"k{i}" for i in range(len(keys))]
+    group = F.struct(*[quoted(k).cast("string").alias(n) for k, n in zip(keys, names)])
+    versions = reports.select(F.col("id"), time_order(F.col("updated_on")).alias("version"), group.alias("group"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        changes = batch
+        latest = keep_latest(batch, f"{checkpoint_location}/latest", epoch).where("moved")
+        # A report leaves the group it was in and enters the one it is in now.
+        steps = F.array(F.struct("group", F.lit(1).alias("change")), F.struct(F.col("before").alias("group"), F.when(F.col("known"), -1).alias("change")))
+        changes = latest.select(F.inline(steps)).where("change is not null").select(*[F.col("group")[n].alias(k) for n, k in zip(names, keys)], F.col("change").cast("long"))
         if epoch:
             before = batch.sparkSession.read.parquet(f"{result_path}/epoch={epoch - 1}")
-            changes = batch.unionByName(before.withColumnRenamed("count", "change"))
+            changes = changes.unionByName(before.withColumnRenamed("count", "change"))
         counts = changes.groupBy(*[quoted(k) for k in keys]).agg(F.sum("change").alias("count")).where(F.col("count") > 0)
         counts.write.mode("overwrite").parquet(f"{result_path}/epoch={epoch}")
 
-    writer = group_changes(reports, keys).writeStream.outputMode("update").option("checkpointLocation", checkpoint_location).foreachBatch(publish)
+    writer = versions.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(publish)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
 
 

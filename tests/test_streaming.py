@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import Counter
 
 from conftest import lines_frame
 from pyspark.sql import functions as F
@@ -117,3 +118,22 @@ def test_current_counts_follow_revisions_in_any_order(spark):
         stream = spark.readStream.schema(schema).parquet(f"{root}/in")
         start_current_counts(stream, ["place", "kind"], f"{root}/out", f"{root}/ckpt").awaitTermination()
         assert {tuple(r) for r in read_current_counts(spark, f"{root}/out").collect()} == now
+
+
+def test_current_counts_of_many_reports_in_many_batches(spark, monkeypatch):
+    """Every batch revises a third of the reports; the table of latest versions is written anew every other batch."""
+    from tallyframe.streaming import current_counts
+
+    monkeypatch.setattr(current_counts, "WHOLE_EVERY", 2)
+    root = tempfile.mkdtemp(prefix="stream-many-")
+    for day in range(1, 6):
+        ids = spark.range(60_000).where(f"id % 3 = {day} % 3 or {day} = 1")
+        rows = ids.selectExpr("id", f"'01/0{day}/2015 01:00:00 AM' AS updated_on", f"concat('P', (id + {day}) % 7) AS place")
+        rows.write.mode("append").parquet(f"{root}/in")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{root}/in")
+        query = current_counts.start_current_counts(stream, ["place"], f"{root}/out", f"{root}/ckpt")
+        query.awaitTermination()
+        assert query.lastProgress["batchDuration"] < 10_000
+    last = {1: 4, 2: 5, 0: 3}  # the last day that revised an id, by its remainder
+    expected = Counter(f"P{(i + last[i % 3]) % 7}" for i in range(60_000))
+    assert {r["place"]: r["count"] for r in current_counts.read_current_counts(spark, f"{root}/out").collect()} == expected
