@@ -64,20 +64,33 @@ def upsert_by_year(reports: DataFrame, folder: str, key: str = "id", version: st
     """Apply ``reports`` in batches by the year of ``version``, oldest first, and return the final table.
 
     One pass over ``reports`` writes the batches under the new ``folder``,
-    one partition a year (rows without a readable time come first); each
-    upsert then reads its own batch and writes the table as it stands.
+    one partition a year (rows without a readable time come first). Each
+    upsert adds the latest rows of its batch to the table there and lists the
+    keys whose earlier rows they replace, so it writes no row again that stays
+    as it was. ``table_after`` reads the table as it stood after any batch.
     """
     dated = reports.withColumn("_year", year_of(quoted(version)))
     dated.write.partitionBy("_year").parquet(f"{folder}/batches")
     spark = reports.sparkSession
     batches = spark.read.schema(dated.schema).parquet(f"{folder}/batches")
-    current = batches.drop("_year").limit(0)
-    for year in sorted((r["_year"] for r in batches.select("_year").distinct().collect()), key=lambda y: y or 0):
-        path = f"{folder}/after-{year or 'unknown'}"
+    years = [r["_year"] for r in batches.select("_year").distinct().collect()]
+    for step, year in enumerate(sorted(years, key=lambda y: -1 if y is None else y)):
         batch = batches.where(F.col("_year").eqNullSafe(F.lit(year))).drop("_year")
-        upsert_latest(current, batch, key, version).write.parquet(path)
-        current = spark.read.parquet(path)
-    return current
+        latest_versions(batch, key, version).write.parquet(f"{folder}/rows/_step={step}")
+        rows = spark.read.schema(f"`{key}` {batch.schema[key].dataType.simpleString()}, _step int").parquet(f"{folder}/rows")
+        came, were = rows.where(F.col("_step") == step), rows.where(F.col("_step") < step)
+        replaced = came.select(quoted(key).alias("_key")).join(were, F.col("_key").eqNullSafe(quoted(key))).select("_key").distinct()
+        replaced.write.parquet(f"{folder}/replaced/_by={step}")
+    return table_after(reports, folder, len(years) - 1, key) if years else reports.limit(0)
+
+
+def table_after(reports: DataFrame, folder: str, step: int, key: str = "id") -> DataFrame:
+    """The table that ``upsert_by_year`` keeps under ``folder`` for ``reports``, as it stood after batch ``step`` (from 0)."""
+    spark = reports.sparkSession
+    rows = spark.read.schema(reports.withColumn("_step", F.lit(0)).schema).parquet(f"{folder}/rows").where(F.col("_step") <= step)
+    replaced = spark.read.parquet(f"{folder}/replaced").where(F.col("_by") <= step)
+    gone = quoted(key).eqNullSafe(F.col("_key")) & (F.col("_step") < F.col("_by"))
+    return rows.join(replaced, gone, "left_anti").drop("_step")
 
 
 def revision_changes(reports: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:

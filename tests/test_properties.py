@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import first_standard, first_verbatim, split_standard, split_verbatim
+from tallyframe.operators import versions
 from tallyframe.operators.cleaning import trim_fields
 from tallyframe.operators.versions import latest_versions, upsert_latest, year_of
 
@@ -118,3 +119,19 @@ def test_both_readings_agree_without_quotes(spark, rows):
     verb = verbatim_rows(lines, header)
     assert std.count() == len(body)
     assert std.exceptAll(verb).count() == 0 and verb.exceptAll(std).count() == 0
+
+
+def test_upserts_by_year_keep_every_state_and_write_only_what_changes(spark, tmp_path):
+    """Made-up versions: revisions over several years, repeated rows, a missing id and an unreadable time."""
+    times = {1: "01/05/2014 01:00:00 AM", 2: "01/05/2015 01:00:00 AM", 3: "07/05/2015 01:00:00 PM", 4: "01/05/2016 01:00:00 AM"}
+    rows = [(i, times[v], f"{i} in {v}") for i in range(200) for v in times if v == 2 or (i + v) % 40 == 0]
+    rows += [(None, times[1], "a"), (None, times[4], "b"), (7, "soon", "c"), (900, "soon", "d"), rows[0]]
+    df = spark.createDataFrame(rows, "id long, updated_on string, place string")
+    final = versions.upsert_by_year(df, f"{tmp_path}/t")
+    for step, until in enumerate((0, 2014, 2015, 2016)):
+        so_far = df.where(F.coalesce(year_of(F.col("updated_on")), F.lit(0)) <= until)
+        table = versions.table_after(df, f"{tmp_path}/t", step)
+        assert sorted(table.collect(), key=str) == sorted(latest_versions(so_far).collect(), key=str)
+    assert sorted(final.collect(), key=str) == sorted(table.collect(), key=str) and final.columns == df.columns
+    written = sum(spark.read.option("recursiveFileLookup", "true").parquet(str(p)).count() for p in (tmp_path / "t").iterdir() if p.name != "batches")
+    assert written < 1.2 * len(rows)
