@@ -6,11 +6,13 @@ never by comparing all points.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyframe.functions.clock import DAY, clock_seconds
-from tallyframe.operators.running import running_totals
 
 
 def whole_number(text: Column) -> Column:
@@ -23,6 +25,45 @@ def around(cell: Column) -> Column:
     return F.explode(F.array(cell - 1, cell, cell + 1))
 
 
+def earlier_events(x: np.ndarray, y: np.ndarray, at: np.ndarray, asked: np.ndarray, span: int, distance: int, pairs: int = 2_000_000) -> np.ndarray:
+    """For each ``asked`` event, how many events lie within ``distance`` and happened before it, at most ``span`` earlier.
+
+    Events lie sorted by span, strip of width ``distance``, place and time. The
+    places near an event are then six ranges of places, and what happened at one
+    of them in time is a range of events. At most about ``pairs`` places are
+    looked at together.
+    """
+    x, y = x - x.min(), y - y.min()
+    turn, time = np.divmod(at, span)
+    width, height = x.max() // distance + 3, y.max() + 2 * distance + 1
+    strip = (turn - turn.min()) * width + x // distance + 1
+    order = np.lexsort((time, x, y, strip))
+    x, y, time, strip = x[order], y[order], time[order], strip[order]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(strip) != 0) | (np.diff(y) != 0) | (np.diff(x) != 0)]))
+    end = np.append(first[1:], len(x))
+    moment = np.repeat(np.arange(len(first)), end - first) * span + time
+    place = strip[first] * height + y[first] + distance
+    events = np.flatnonzero(asked[order])
+    found = np.zeros(len(x), "int64")
+    for back in (0, 1):
+        for side in (-1, 0, 1):
+            lowest = (strip[events] - back * width + side) * height + y[events]
+            begin = np.searchsorted(place, lowest)
+            sizes = np.searchsorted(place, lowest + 2 * distance, "right") - begin
+            upto = np.cumsum(sizes)
+            for part in np.split(np.arange(len(events)), np.flatnonzero(np.diff(upto // pairs)) + 1):
+                n = sizes[part]
+                i = np.repeat(events[part], n)
+                p = np.arange(n.sum()) + np.repeat(begin[part] - np.cumsum(n) + n, n)
+                near = (x[first[p]] - x[i]) ** 2 + (y[first[p]] - y[i]) ** 2 <= distance**2
+                i, p = i[near], p[near]
+                now = np.searchsorted(moment, p * span + time[i])
+                found += np.bincount(i, end[p] - now if back else now - first[p], len(x)).astype("int64")
+    result = np.empty_like(found)
+    result[order] = found
+    return result[asked]
+
+
 def near_repeats(
     reports: DataFrame, days: int = 14, distance: int = 1000, key: str = "id", category: str = "primary_type", time: str = "date", x: str = "x_coordinate", y: str = "y_coordinate"
 ) -> DataFrame:
@@ -32,12 +73,11 @@ def near_repeats(
     result is NULL for reports without whole numbers as coordinates or without
     a readable time, and these count for no other report.
 
-    Reports of one category, point and second are one event with a number. For
-    each place and span of ``days``, the places nearby are listed once; what
-    happened there is then looked up in running totals. A place with very many
-    reports is one place to its neighbours, and to itself.
+    Reports are dealt out by category, square of ten distances and period of
+    six times ``days``, and reports near an edge also go to the neighbour. So
+    each report moves once or a few times, however many others are near it.
     """
-    span = days * DAY
+    span, side = days * DAY, 10 * distance
     rows = reports.select(
         F.col(key).alias("id"),
         F.col(category).alias("kind"),
@@ -46,33 +86,24 @@ def near_repeats(
         clock_seconds(F.col(time)).alias("at"),
     )
     known = F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("at").isNotNull()
-    events = rows.where(known).groupBy("kind", "x", "y", "at").agg(F.count(F.lit(1)).alias("n")).withColumn("span", F.floor(F.col("at") / span))
-    places = events.select("kind", "x", "y", "span", F.floor(F.col("x") / distance).alias("cx"), F.floor(F.col("y") / distance).alias("cy")).distinct()
-    others = places.select(*[F.col(c).alias(f"_{c}") for c in places.columns])
-    looking = places.select("kind", "x", "y", "span", around(F.col("cx")).alias("cx"), "cy").select("kind", "x", "y", "span", "cx", around(F.col("cy")).alias("cy"))
-    looking = looking.select("*", F.explode(F.array(F.col("span"), F.col("span") - 1)).alias("then"))
-    apart = F.pow(F.col("x") - F.col("_x"), 2) + F.pow(F.col("y") - F.col("_y"), 2)
-    near = looking.join(
-        others,
-        F.col("kind").eqNullSafe(F.col("_kind")) & (F.col("cx") == F.col("_cx")) & (F.col("cy") == F.col("_cy")) & (F.col("then") == F.col("_span")) & (apart <= distance**2),
-    ).select(F.col("kind").alias("_k"), F.col("x").alias("_px"), F.col("y").alias("_py"), F.col("span").alias("_s"), "_x", "_y", "then")
-    same = F.col("kind").eqNullSafe(F.col("_k")) & (F.col("x") == F.col("_px")) & (F.col("y") == F.col("_py")) & (F.col("span") == F.col("_s"))
-    earlier = F.col("then") < F.col("span")
-    lookups = events.join(near, same).select(
-        "kind",
-        F.col("_x").alias("x"),
-        F.col("_y").alias("y"),
-        F.col("then").alias("span"),
-        F.when(earlier, F.col("at") - span).otherwise(F.col("at")).alias("at"),
-        earlier.alias("earlier"),
-        F.struct("x", "y", "at").alias("of"),
-    )
-    found = running_totals(events.select("kind", "x", "y", "span", "at", "n"), lookups, ["kind", "x", "y", "span"])
-    # Of the span before, what is left from the limit on; of the report's own span, what came before it.
-    counted = F.when(F.col("earlier"), F.col("total") - F.col("before")).otherwise(F.col("before"))
-    nearby = found.groupBy(F.col("kind").alias("_k"), F.col("of").alias("_of")).agg(F.sum(counted).alias("_n"))
-    of = F.when(known, F.struct("x", "y", "at"))
-    return rows.join(nearby, F.col("kind").eqNullSafe(F.col("_k")) & (of == F.col("_of")), "left").select(F.col("id").alias(key), F.col("_n").alias("earlier_nearby"))
+
+    def reached(c: str, before: int, after: int, size: int) -> Column:
+        value = F.col(c).cast("double")
+        return F.explode(F.sequence(F.floor((value - before) / size), F.floor((value + after) / size)))
+
+    dealt = rows.where(known).select("*", reached("x", distance, distance, side).alias("sx"))
+    dealt = dealt.select("*", reached("y", distance, distance, side).alias("sy")).select("*", reached("at", 0, span, 6 * span).alias("period"))
+    home = [F.col(to) == F.floor(F.col(c).cast("double") / size) for to, c, size in (("sx", "x", side), ("sy", "y", side), ("period", "at", 6 * span))]
+
+    def count(square: pa.Table) -> pa.Table:
+        asked = square["asked"].to_numpy()
+        n = earlier_events(*[square[c].to_numpy() for c in ("x", "y", "at")], asked, span, distance)
+        return pa.table({"id": square["id"].filter(square["asked"]), "n": n})
+
+    squares = dealt.withColumn("asked", home[0] & home[1] & home[2]).groupBy("kind", "sx", "sy", "period")
+    schema = StructType([StructField("id", rows.schema["id"].dataType), StructField("n", LongType())])
+    found = squares.applyInArrow(count, schema).unionByName(rows.where(~known).select("id", F.lit(None).cast("long").alias("n")))
+    return found.select(F.col("id").alias(key), F.col("n").alias("earlier_nearby"))
 
 
 def hot_spots(reports: DataFrame, cell: int = 1000, category: str = "primary_type", x: str = "x_coordinate", y: str = "y_coordinate") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from datetime import datetime, timedelta
 
 from tallyframe.operators.linking import linked_groups
@@ -79,3 +80,15 @@ def test_linked_groups_of_chains(spark):
     links = [(f"{i:03}", f"{i + 1:03}") for i in range(60)] + [("x", "y"), ("z", "y"), ("q", "q"), (None, "a")]
     got = {r["value"]: r["head"] for r in linked_groups(spark.createDataFrame(links, "a string, b string")).collect()}
     assert got == {**{f"{i:03}": "000" for i in range(61)}, "x": "x", "y": "x", "z": "x", "q": "q"}
+
+
+def test_near_repeats_of_a_crowded_place(spark):
+    """5,000 reports that are all near each other: 12 million pairs, none of which may become a row."""
+    rows = spark.range(5000).selectExpr(
+        "id", "'THEFT' AS primary_type", "date_format(timestamp'2015-03-01' + make_interval(0, 0, 0, 0, 0, 0, id), 'MM/dd/yyyy hh:mm:ss a') AS date",
+        "string(id % 700) AS x_coordinate", "string(id % 701) AS y_coordinate",
+    )
+    rows = rows.localCheckpoint()
+    begun = time.monotonic()
+    assert {r["id"]: r["earlier_nearby"] for r in near_repeats(rows).collect()} == {i: i for i in range(5000)}
+    assert time.monotonic() - begun < 15
